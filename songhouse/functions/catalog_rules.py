@@ -104,7 +104,9 @@ def album_from_json(album="album") -> Column:
 
 # ---------------------------------------------------------------- post time
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
 _OFFSET_MS = 8 * 3600 * 1000
 
 
@@ -122,7 +124,7 @@ TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 def epoch_ms_text(ms: Column) -> Column:
     """Epoch milliseconds (double) as `yyyy-MM-dd HH:mm:ss` at UTC+8; null outside years 1..9999."""
     in_range = ms.between(F.lit(_MIN_MS), F.lit(_MAX_MS))
-    local = F.timestamp_add("MILLISECOND", F.floor(ms).cast("bigint") + F.lit(_OFFSET_MS), _EPOCH_NTZ)
+    local = F.timestamp_add("MILLISECOND", F.floor(ms).cast("bigint") + F.lit(_OFFSET_MS), _epoch_ntz())
     return F.when(in_range, F.date_format(local, TIME_PATTERN))
 
 
