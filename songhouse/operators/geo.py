@@ -41,10 +41,12 @@ def nearest_places(
     """
     cell = math.degrees(max_km / EARTH_RADIUS_KM)
     n_lon = max(1, math.ceil(360.0 / cell))
+    # Longitude cells divide the circle exactly, so cell numbers wrap cleanly at longitude 180.
+    lon_size = 360.0 / n_lon
     reach = math.sin(max_km / EARTH_RADIUS_KM)
 
     def lon_cell(lon):
-        return F.pmod(F.floor((lon + 180.0) / cell), F.lit(n_lon)).cast("bigint")
+        return F.pmod(F.floor((lon + 180.0) / lon_size), F.lit(n_lon)).cast("bigint")
 
     pl = places.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         *place_cols,
@@ -57,8 +59,8 @@ def nearest_places(
     # Half-width in degrees of longitude reachable from the point's latitude band.
     band_cos = F.cos(F.radians(F.least(F.lit(90.0), F.abs(F.col("lat")) + F.lit(cell))))
     half = F.when(band_cos <= F.lit(reach), F.lit(180.0)).otherwise(F.degrees(F.asin(F.lit(reach) / band_cos)))
-    lo = F.floor((F.col("lon") + 180.0 - half) / cell).cast("bigint")
-    hi = F.floor((F.col("lon") + 180.0 + half) / cell).cast("bigint")
+    lo = F.floor((F.col("lon") + 180.0 - half) / lon_size).cast("bigint")
+    hi = F.floor((F.col("lon") + 180.0 + half) / lon_size).cast("bigint")
     lon_cells = F.when(half >= 180.0, F.sequence(F.lit(0).cast("bigint"), F.lit(n_lon - 1).cast("bigint"))).otherwise(
         F.array_distinct(F.transform(F.sequence(lo, hi), lambda c: F.pmod(c, F.lit(n_lon)).cast("bigint")))
     )
