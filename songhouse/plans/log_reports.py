@@ -64,3 +64,63 @@ def quarantine_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     store_quarantine(spark, wh, _lines(spark, tables_dir))
     stored = wh.read("quarantine", "line string, reason string, data_dt string")
     return stored.select(stored["data_dt"].alias("archive_dt"), "line", "reason")
+
+
+# Reference SQL of the log reports. Fields: drop trailing '&', split on '&', keep six fields.
+_FIELDS_SQL = "string_split(regexp_replace(line, '&+$', ''), '&')"
+
+SPLIT_LOG_LINES_SQL = f"""
+SELECT archive_dt, f[3] AS event_type, f[4] AS payload
+FROM (SELECT archive_dt, {_FIELDS_SQL} AS f FROM client_log) WHERE len(f) = 6
+"""
+
+COUNT_EVENT_TYPES_SQL = f"""
+WITH k AS (SELECT archive_dt, f[3] AS event_type FROM (SELECT archive_dt, {_FIELDS_SQL} AS f FROM client_log) WHERE len(f) = 6)
+SELECT archive_dt, event_type, count(*) AS lines,
+       (SELECT count(DISTINCT event_type) FROM k k2 WHERE k2.archive_dt = k.archive_dt) AS types_in_day
+FROM k GROUP BY archive_dt, event_type
+"""
+
+LATE_LOG_LINES_SQL = f"""
+WITH k AS (SELECT archive_dt, f[1] AS e FROM (SELECT archive_dt, {_FIELDS_SQL} AS f FROM client_log) WHERE len(f) = 6),
+t AS (SELECT archive_dt, CAST(e AS BIGINT) AS epoch FROM k WHERE regexp_full_match(e, '[0-9]+') AND length(e) <= 18)
+SELECT archive_dt,
+       CAST(date_diff('day', CAST(to_timestamp(epoch + 28800) AT TIME ZONE 'UTC' AS DATE), strptime(archive_dt, '%Y%m%d')::DATE) AS INTEGER) AS lag_days,
+       count(*) AS lines
+FROM t WHERE epoch <= 253402271999 GROUP BY 1, 2
+"""
+
+MACHINE_LOG_ACTIVITY_SQL = f"""
+WITH k AS (SELECT archive_dt, f[2] AS mid, f[3] AS event_type FROM (SELECT archive_dt, {_FIELDS_SQL} AS f FROM client_log) WHERE len(f) = 6)
+SELECT mid, min(archive_dt) AS first_dt, max(archive_dt) AS last_dt, count(*) AS lines,
+       count(*) FILTER (WHERE event_type = 'MINIK_CLIENT_SONG_PLAY_OPERATE_REQ') AS play_lines
+FROM k GROUP BY mid
+"""
+
+_PLAY_KEYS = ["songid", "mid", "optrate_type", "uid", "consume_type", "dur_time", "session_id", "songname", "pkg_id", "order_id"]
+
+PARSE_PLAY_PAYLOADS_SQL = f"""
+WITH k AS (SELECT archive_dt, f[4] AS p FROM (SELECT archive_dt, {_FIELDS_SQL} AS f FROM client_log)
+           WHERE len(f) = 6 AND f[3] = 'MINIK_CLIENT_SONG_PLAY_OPERATE_REQ'),
+o AS (SELECT archive_dt, p, coalesce(json_valid(p), false) AND CASE WHEN json_valid(p) THEN json_type(p) = 'OBJECT' ELSE false END AS ok FROM k)
+SELECT archive_dt, ok AS payload_ok,
+       {", ".join(f"CASE WHEN ok THEN json_extract_string(p, '$.\"{c}\"') END AS {c}" for c in _PLAY_KEYS)}
+FROM o
+"""
+
+QUARANTINE_LOG_LINES_SQL = f"""
+WITH f AS (SELECT archive_dt, line, {_FIELDS_SQL} AS f FROM client_log)
+SELECT archive_dt, line, CASE WHEN len(f) <> 6 THEN 'fields' ELSE 'payload' END AS reason FROM f
+WHERE len(f) <> 6 OR (f[3] = 'MINIK_CLIENT_SONG_PLAY_OPERATE_REQ'
+      AND NOT (coalesce(json_valid(f[4]), false) AND CASE WHEN json_valid(f[4]) THEN json_type(f[4]) = 'OBJECT' ELSE false END))
+"""
+
+# Reference SQL of each log report, by report name.
+LOG_REPORT_SQL = {
+    "split_log_lines": SPLIT_LOG_LINES_SQL,
+    "count_event_types": COUNT_EVENT_TYPES_SQL,
+    "late_log_lines": LATE_LOG_LINES_SQL,
+    "machine_log_activity": MACHINE_LOG_ACTIVITY_SQL,
+    "parse_play_payloads": PARSE_PLAY_PAYLOADS_SQL,
+    "quarantine_log_lines": QUARANTINE_LOG_LINES_SQL,
+}
