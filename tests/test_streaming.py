@@ -2,6 +2,7 @@
 after a restart."""
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,12 +19,17 @@ def srt(rows):
 
 @pytest.fixture(scope="module")
 def stream_dir(spark, odd_dir, scratch):
-    """The odd tables split into several files per table, in archive and day order."""
+    """The odd tables split into several files per table, written one after another in archive
+    and day order, so a file stream sees them in that order."""
     target = os.path.join(scratch, "stream_tables")
     for name, order in (("client_log", "archive_dt"), ("song_plays", "data_dt")):
         df = spark.read.parquet(os.path.join(odd_dir, f"{name}.parquet"))
-        df.repartitionByRange(5, order).sortWithinPartitions(order).write.mode("overwrite").parquet(
-            os.path.join(target, f"{name}.parquet"))
+        days = sorted(r[0] for r in df.select(order).distinct().collect())
+        chunks = [days[i : i + 13] for i in range(0, len(days), 13)]
+        for chunk in chunks:
+            df.where(F.col(order).isin(chunk)).coalesce(1).write.mode("append").parquet(
+                os.path.join(target, f"{name}.parquet"))
+            time.sleep(1.1)
     return target
 
 
