@@ -93,12 +93,14 @@ def fit_forecast(plays: DataFrame, day: str) -> DataFrame:
 
 
 def predict_next_day(plays: DataFrame, day: str, model: DataFrame) -> DataFrame:
-    """Per song id with a play in the 31 days ending on `day`: the forecast plays of the next day."""
+    """Per song id with a play in the 31 days ending on `day`: the forecast plays of the next day.
+
+    The model is one row of four weights; they are read once and applied as literals.
+    """
+    w = model.select("a", "b", "c", "scale").first()
     feats = forecast_features(daily_song_plays(plays, day)).where(F.col("t") == F.to_date(F.lit(day), "yyyyMMdd"))
-    weights = F.broadcast(model.select(F.lit(1).alias("one"), "a", "b", "c", "scale"))
-    joined = feats.withColumn("one", F.lit(1)).join(weights, "one", "left")
-    pred = F.col("scale") * (F.col("a") * F.col("lag1") + F.col("b") * F.col("mean7") + F.col("c") * F.col("mean28"))
-    return joined.select("songid", F.greatest(pred, F.lit(0.0)).alias("predicted"))
+    pred = _predict(w["a"], w["b"], w["c"], w["scale"])
+    return feats.select("songid", F.greatest(pred, F.lit(0.0)).alias("predicted"))
 
 
 def song_popularity(training: DataFrame) -> DataFrame:

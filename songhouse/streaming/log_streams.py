@@ -220,3 +220,13 @@ def stream_song_play_counts(spark: SparkSession, tables_dir: str, max_files_per_
     )
     _run([q])
     return read_latest(spark, counts_path, ["data_dt", "songid"], COUNTS_SCHEMA)
+
+
+# Reference SQL of the final tables of the streams that SQL states plainly.
+STREAM_SQL = {
+    "stream_dedup_log_lines": "SELECT DISTINCT archive_dt, line FROM client_log",
+    "stream_song_play_counts": (
+        "SELECT data_dt, songid, count(*) AS plays, count(DISTINCT uid) AS users "
+        "FROM song_plays WHERE songid IS NOT NULL GROUP BY data_dt, songid"
+    ),
+}
