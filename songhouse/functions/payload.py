@@ -3,11 +3,15 @@
 A play payload is a JSON object. Ten keys are read, matched case-sensitively; a string value is
 kept as is, a number as its JSON text, and a missing key or JSON null gives null. A payload that
 is not a JSON object (truncated text, an array, a number) is flagged instead of failing the job.
+
+Validity is decided by `json_object_keys`, which is null for anything but one JSON object, and
+each payload is parsed once, in a projection of its own; the ten fields are then read from the
+parsed struct, so the parse is not repeated per field.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,28 +29,27 @@ PLAY_FIELDS = [
     "order_id",
 ]
 
-_CORRUPT = "_unparsed"
-
-PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in PLAY_FIELDS] + [T.StructField(_CORRUPT, T.StringType())]
-)
+PAYLOAD_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in PLAY_FIELDS])
 
 
-def parse_payload(payload: Column | str = "payload") -> Column:
-    """Struct of the ten play fields plus `ok`, true only for a JSON object payload.
+def payload_ok(payload: Column | str = "payload") -> Column:
+    """True only for a payload that is exactly one JSON object.
 
     Spark's JSON reader stops after the first complete value, so the text must also start
-    with `{` and end with `}` to count as one object.
+    with `{` and end with `}`.
     """
     c = F.col(payload) if isinstance(payload, str) else payload
-    parsed = F.from_json(c, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    ok = (
-        parsed.isNotNull()
-        & parsed[_CORRUPT].isNull()
-        & F.coalesce(c.rlike(r"^\s*\{[\s\S]*\}\s*\z"), F.lit(False))
-    )
-    ok = F.coalesce(ok, F.lit(False))
-    return F.struct(
-        ok.alias("ok"),
-        *[F.when(ok, parsed[name]).alias(name) for name in PLAY_FIELDS],
+    ok = F.json_object_keys(c).isNotNull() & c.rlike(r"^\s*\{[\s\S]*\}\s*\z")
+    return F.coalesce(ok, F.lit(False))
+
+
+def with_play_fields(df: DataFrame, payload_col: str = "payload", keep: list[str] | None = None) -> DataFrame:
+    """`keep` columns of `df` plus `payload_ok` and the ten play fields (null when not ok)."""
+    keep = [c for c in df.columns if c != payload_col] if keep is None else keep
+    parsed = df.select(
+        *keep,
+        payload_ok(payload_col).alias("payload_ok"),
+        F.from_json(F.col(payload_col), PAYLOAD_SCHEMA).alias("_play"),
     )
+    ok = F.col("payload_ok")
+    return parsed.select(*keep, "payload_ok", *[F.when(ok, F.col("_play")[name]).alias(name) for name in PLAY_FIELDS])
