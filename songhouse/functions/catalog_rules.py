@@ -45,7 +45,8 @@ INT_COLUMNS = [
     "state",
 ]
 
-_JAVA_SPACE = r"[\x00-\x20]"
+# Characters U+0000..U+0020, which Java's `String.trim` removes from both ends.
+_JAVA_SPACE_CHARS = "".join(chr(i) for i in range(0x21))
 
 
 def _col(c) -> Column:
@@ -54,7 +55,7 @@ def _col(c) -> Column:
 
 def java_trim(c) -> Column:
     """Removes leading and trailing characters up to U+0020, as Java's `String.trim` does."""
-    return F.regexp_replace(_col(c), rf"^{_JAVA_SPACE}+|{_JAVA_SPACE}+\z", "")
+    return F.btrim(_col(c), F.lit(_JAVA_SPACE_CHARS))
 
 
 def is_int_text(c) -> Column:
