@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.days import shift_day, to_day_date
+from .ranks import number_rows
 
 LONG_MEAN_DAYS = 28
 SHORT_MEAN_DAYS = 7
@@ -104,11 +105,10 @@ def predict_next_day(plays: DataFrame, day: str, model: DataFrame) -> DataFrame:
 
 
 def song_popularity(training: DataFrame) -> DataFrame:
-    """Training plays per song id with its popularity rank (1 = most played, ties by song id).
-
-    The rank sorts one row per song, catalog-sized input."""
-    counts = training.groupBy("songid").agg(F.count(F.lit(1)).alias("plays"))
-    return counts.withColumn("pop_rank", F.row_number().over(Window.orderBy(F.col("plays").desc(), F.col("songid"))))
+    """Training plays per song id with its popularity rank (1 = most played, ties by song id)."""
+    counts = training.groupBy("songid").agg(F.count(F.lit(1)).alias("plays")).withColumn("all", F.lit(1))
+    ranked = number_rows(counts, "all", [F.col("plays").desc(), F.col("songid")], "pop_rank")
+    return ranked.drop("all")
 
 
 def recommend_unsung(training: DataFrame, popularity: DataFrame, k: int = 10, min_plays: int = 5) -> DataFrame:
