@@ -202,14 +202,19 @@ def singer_field(arr: Column, key: str, index: int) -> Column:
     return F.when(arr.isNull(), F.lit(None).cast("string")).when(element.isNull(), F.lit("")).otherwise(element[key])
 
 
-def singer_columns(raw="singer_info", lenient: bool = False) -> list[Column]:
-    """`singer1, singer2, singer1id, singer2id` from one parse of the singer text."""
+def singer_columns(raw="singer_info", lenient: bool = False, second_from_first: bool = False) -> list[Column]:
+    """`singer1, singer2, singer1id, singer2id` from one parse of the singer text.
+
+    `second_from_first` reproduces the legacy behaviour where the second singer is read from
+    the first element, making it a copy of the first.
+    """
     arr = singer_array(raw, lenient)
+    second = 0 if second_from_first else 1
     return [
         singer_field(arr, "name", 0).alias("singer1"),
-        singer_field(arr, "name", 1).alias("singer2"),
+        singer_field(arr, "name", second).alias("singer2"),
         singer_field(arr, "id", 0).alias("singer1id"),
-        singer_field(arr, "id", 1).alias("singer2id"),
+        singer_field(arr, "id", second).alias("singer2id"),
     ]
 
 

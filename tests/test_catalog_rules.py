@@ -121,3 +121,9 @@ def test_sql_heat_score(spark):
     got = spark.sql("SELECT round(heat_score(70, 14, 7, 21, 7), 6) AS a, round(heat_score(3, 0, 1, 0, 0), 6) AS b").first()
     assert (got.a, got.b) == (pytest.approx(32.710354), pytest.approx(4.881710))
     assert spark.sql("SELECT singer_field('[{\"name\":\"a\",\"id\":1}]', 'other') AS s").first().s == ""
+
+
+def test_second_singer_copied_from_first(spark):
+    df = spark.createDataFrame([(SINGER_INPUTS[0],)], "singer_info string")
+    got = tuple(df.select(*R.singer_columns("singer_info", second_from_first=True)).first())
+    assert got == ("胡海泉", "胡海泉", "10306", "10306")
