@@ -143,7 +143,9 @@ def stream_hourly_log_activity(spark: SparkSession, tables_dir: str, max_files_p
     )
     q = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_versions(df, batch_id, path))
+        .foreachBatch(
+            lambda df, batch_id: write_versions(df, batch_id, path, ["hour_start", "event_type", "mid"], HOURLY_VERSIONS_SCHEMA)
+        )
         .option("checkpointLocation", f"{ck}/stream_hourly")
         .trigger(availableNow=True)
         .start()
@@ -172,7 +174,7 @@ def stream_machine_last_seen(spark: SparkSession, tables_dir: str, max_files_per
     ).select("mid", F.col("last.epoch").alias("last_epoch"), F.col("last.exec_ver").alias("exec_ver"), "lines")
     q = (
         per_machine.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_versions(df, batch_id, path))
+        .foreachBatch(lambda df, batch_id: write_versions(df, batch_id, path, ["mid"], LAST_SEEN_SCHEMA))
         .option("checkpointLocation", f"{ck}/stream_last_seen")
         .trigger(availableNow=True)
         .start()
@@ -201,7 +203,7 @@ def stream_song_play_counts(spark: SparkSession, tables_dir: str, max_files_per_
     triples = src.groupBy("data_dt", "songid", "uid").agg(F.count(F.lit(1)).alias("n"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_versions(batch, batch_id, triples_path)
+        write_versions(batch, batch_id, triples_path, ["data_dt", "songid", "uid"], TRIPLES_SCHEMA)
         touched = batch.select("data_dt", "songid").distinct()
         current = read_latest(batch.sparkSession, triples_path, ["data_dt", "songid", "uid"], TRIPLES_SCHEMA)
         counts = (
@@ -209,7 +211,7 @@ def stream_song_play_counts(spark: SparkSession, tables_dir: str, max_files_per_
             .groupBy("data_dt", "songid")
             .agg(F.sum("n").cast("bigint").alias("plays"), F.count("uid").alias("users"))
         )
-        write_versions(counts, batch_id, counts_path)
+        write_versions(counts, batch_id, counts_path, ["data_dt", "songid"], COUNTS_SCHEMA)
 
     q = (
         triples.writeStream.outputMode("update")

@@ -1,9 +1,14 @@
 """A keyed table maintained by streaming upserts.
 
-Each micro-batch writes its changed rows under `batch_id=<n>`, replacing that folder, so a batch
-re-run after a failure rewrites the same folder and nothing is counted twice. The table's
-content is, per key, the row of the highest batch id — a map-side-combined `max_by`, so reading
-never gathers a key's versions in one place. Keys may be null; a null key is one key.
+Each micro-batch writes its changed rows under `versions/batch_id=<n>`, replacing that folder,
+so a batch re-run after a failure rewrites the same folder and nothing is counted twice. The
+table's content is, per key, the row of the highest batch id — a map-side-combined `max_by`,
+so reading never gathers a key's versions in one place. Keys may be null; a null key is one key.
+
+Every few batches the current content is written as a snapshot, `snapshots/upto=<n>`. Readers
+take the newest snapshot and only the batch folders after it (pruned on the batch id), so the
+cost of a read stays bounded however long the stream runs. Older folders are simply no longer
+read.
 """
 
 from __future__ import annotations
@@ -12,30 +17,61 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+COMPACT_EVERY = 20
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.schema
+        return df
+    except AnalysisException:
+        return None
+
 
-def write_versions(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Stores the changed rows of one micro-batch."""
-    batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+def latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """Batch id covered by the newest snapshot, or None."""
+    snaps = _read(spark, f"{path.rstrip('/')}/snapshots", "upto bigint")
+    if snaps is None:
+        return None
+    row = snaps.select(F.max("upto").alias("m")).first()
+    return row["m"] if row else None
 
 
 def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
     """The current rows of the table: per key, the latest stored version.
 
-    `schema` lists the stored columns (keys and values, without `batch_id`).
+    `schema` lists the stored columns (keys and values).
     """
-    try:
-        versions = spark.read.schema(schema + ", batch_id bigint").parquet(path)
-        versions.schema
-    except AnalysisException:
+    base = path.rstrip("/")
+    upto = latest_snapshot(spark, base)
+    parts = []
+    versions = _read(spark, f"{base}/versions", schema + ", batch_id bigint")
+    if versions is not None:
+        parts.append(versions if upto is None else versions.where(F.col("batch_id") > upto))
+    if upto is not None:
+        snap = _read(spark, f"{base}/snapshots", schema + ", upto bigint")
+        parts.append(snap.where(F.col("upto") == upto).withColumnRenamed("upto", "batch_id"))
+    if not parts:
         return spark.createDataFrame([], schema)
-    values = [c for c in versions.columns if c not in keys and c != "batch_id"]
-    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in values]), "batch_id").alias("v"))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in values]), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def versions_exist(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+def write_versions(
+    batch: DataFrame,
+    batch_id: int,
+    path: str,
+    keys: list[str] | None = None,
+    schema: str | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> None:
+    """Stores the changed rows of one micro-batch; every `compact_every` batches (when `keys`
+    and `schema` are given) also writes a snapshot of the whole current content."""
+    base = path.rstrip("/")
+    batch.write.mode("overwrite").parquet(f"{base}/versions/batch_id={batch_id}")
+    if keys is not None and schema is not None and compact_every and batch_id > 0 and batch_id % compact_every == 0:
+        current = read_latest(batch.sparkSession, base, keys, schema)
+        current.write.mode("overwrite").parquet(f"{base}/snapshots/upto={batch_id}")
