@@ -45,3 +45,8 @@ def to_day_date(day_col: Column | str) -> Column:
     """`yyyyMMdd` text to a DATE, null when the text is not a day."""
     c = F.col(day_col) if isinstance(day_col, str) else day_col
     return F.try_to_date(c, "yyyyMMdd")
+
+
+def day_text(date_col: Column) -> Column:
+    """A DATE as `yyyyMMdd` text."""
+    return F.date_format(date_col, "yyyyMMdd")

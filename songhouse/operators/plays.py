@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.days import in_trailing_days, shift_day, to_day_date
+from ..functions.days import day_text, in_trailing_days, shift_day, to_day_date
 
 # Consume types of paid plays: per song and package.
 PAID_CONSUME_TYPES = ["1", "2"]
@@ -87,18 +87,23 @@ def paid_play_summary(plays: DataFrame) -> DataFrame:
 
 def session_summary(plays: DataFrame) -> DataFrame:
     """Per session: first and last day, machines, plays, distinct songs and sung seconds."""
-    return (
+    per_session = (
         plays.where(F.col("session_id").isNotNull())
+        .withColumn("d", to_day_date("data_dt"))
         .groupBy("session_id")
         .agg(
-            F.min("data_dt").alias("first_dt"),
-            F.max("data_dt").alias("last_dt"),
+            F.min("d").alias("first_d"),
+            F.max("d").alias("last_d"),
             F.count_distinct("mid").alias("machines"),
             F.count(F.lit(1)).alias("plays"),
             F.count_distinct("songid").alias("songs"),
             F.coalesce(F.sum(valid_duration("dur_time")), F.lit(0)).cast("bigint").alias("dur_sum"),
         )
     )
+    return per_session.select(
+        "session_id", day_text(F.col("first_d")).alias("first_dt"), day_text(F.col("last_d")).alias("last_dt"),
+        "machines", "plays", "songs", "dur_sum",
+    )
 
 
 def active_user_counts(plays: DataFrame) -> DataFrame:
@@ -222,7 +227,7 @@ def silent_active_machines(plays: DataFrame, admin: DataFrame, day: str) -> Data
     last = (
         plays.where(F.col("data_dt") <= day)
         .groupBy("mid")
-        .agg(F.max("data_dt").alias("last_dt"))
+        .agg(day_text(F.max(to_day_date("data_dt"))).alias("last_dt"))
     )
     active = admin.where(F.col("is_actv") == 1).select("mid").distinct()
     joined = _machine_key(active).join(last.withColumnRenamed("mid", "mid_text"), "mid_text", "left")
