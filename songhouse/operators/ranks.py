@@ -45,14 +45,16 @@ def number_rows(
     order: list[Column],
     out_col: str,
     max_rows_per_task: int = MAX_ROWS_PER_TASK,
+    stage: bool = True,
 ) -> DataFrame:
     """Adds `out_col` (bigint): 1..n within each `group_col` value in the given total order.
 
     `order` must be a total order within a group (end it with a unique key), so the numbers
-    are repeatable.
+    are repeatable. `stage=False` skips the checkpoint of the input, for input that is a cheap
+    projection of stored data and can be read twice.
     """
     ensure_checkpoint_dir(df)
-    staged = df.checkpoint(eager=True)
+    staged = df.checkpoint(eager=True) if stage else df
     sizes = staged.groupBy(group_col).agg(F.count(F.lit(1)).alias("n"))
     stats = sizes.agg(F.max("n").alias("largest"), F.sum("n").alias("total")).first()
     largest, total = stats["largest"] or 0, stats["total"] or 0
