@@ -41,7 +41,7 @@ def ensure_checkpoint_dir(df: DataFrame) -> None:
 
 def number_rows(
     df: DataFrame,
-    group_col: str,
+    group_col: str | list[str],
     order: list[Column],
     out_col: str,
     max_rows_per_task: int = MAX_ROWS_PER_TASK,
@@ -53,25 +53,29 @@ def number_rows(
     are repeatable. `stage=False` skips the checkpoint of the input, for input that is a cheap
     projection of stored data and can be read twice.
     """
+    groups = [group_col] if isinstance(group_col, str) else list(group_col)
     ensure_checkpoint_dir(df)
     staged = df.checkpoint(eager=True) if stage else df
-    sizes = staged.groupBy(group_col).agg(F.count(F.lit(1)).alias("n"))
+    sizes = staged.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
     stats = sizes.agg(F.max("n").alias("largest"), F.sum("n").alias("total")).first()
     largest, total = stats["largest"] or 0, stats["total"] or 0
     if largest <= max_rows_per_task:
-        w = Window.partitionBy(group_col).orderBy(*order)
+        w = Window.partitionBy(*groups).orderBy(*order)
         return staged.withColumn(out_col, F.row_number().over(w).cast("bigint"))
 
     parts = max(2, math.ceil(total / max_rows_per_task))
-    group = F.col(group_col)
-    ordered = staged.repartitionByRange(parts, group, *order).sortWithinPartitions(group, *order)
+    group = [F.col(g) for g in groups]
+    ordered = staged.repartitionByRange(parts, *group, *order).sortWithinPartitions(*group, *order)
     indexed = ordered.withColumn("_row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_row_id"), _POSITION_BITS)
     pos = F.col("_row_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     located = indexed.withColumn("_part", part).withColumn("_pos", pos)
-    counts = located.groupBy("_part", group_col).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    earlier = Window.partitionBy(group_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    numbered = located.join(F.broadcast(offsets), ["_part", group_col], "inner")
+    counts = located.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).select(
+        F.col("_part").alias("_o_part"), *[F.col(g).alias(f"_o_{i}") for i, g in enumerate(groups)], "_first", "_before"
+    )
+    keys = [F.col("_part") == F.col("_o_part")] + [F.col(g).eqNullSafe(F.col(f"_o_{i}")) for i, g in enumerate(groups)]
+    numbered = located.join(F.broadcast(offsets), keys, "inner").drop("_o_part", *[f"_o_{i}" for i in range(len(groups))])
     number = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
     return numbered.withColumn(out_col, number).drop("_row_id", "_part", "_pos", "_first", "_before")

@@ -24,3 +24,13 @@ def test_parallel_numbering_equals_window(spark):
         rs.sort(key=lambda r: r.r)
         assert [r.r for r in rs] == list(range(1, len(rs) + 1))
         assert all((a.rsi, b.nbr) >= (b.rsi, a.nbr) for a, b in zip(rs, rs[1:]))
+
+
+def test_parallel_numbering_with_two_keys_and_null_groups(spark):
+    rng = random.Random(3)
+    rows = [(rng.choice(["a", "b", None]), rng.choice(["1", "7"]), float(rng.randint(0, 5)), f"k{i:05d}") for i in range(2000)]
+    df = spark.createDataFrame(rows, "region string, period string, rsi double, nbr string")
+    order = [F.col("rsi").desc(), F.col("nbr").asc()]
+    small = number_rows(df, ["region", "period"], order, "r").collect()
+    forced = number_rows(df, ["region", "period"], order, "r", max_rows_per_task=150).collect()
+    assert sorted(map(tuple, small), key=str) == sorted(map(tuple, forced), key=str)
