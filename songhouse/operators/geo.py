@@ -1,11 +1,16 @@
-"""Nearest place within a distance, by a grid equi-join.
+"""Nearest place within a distance, by grid equi-joins at growing radii.
 
-Places are put in latitude/longitude cells whose side is the distance limit. Each point asks
-only for the cells that can hold a place within the limit — the neighbouring latitude rows
-and, per row, the longitude span that the limit covers at that latitude (wider towards the
+Places are put in latitude/longitude cells whose side is the search radius. Each point asks
+only for the cells that can hold a place within the radius — the neighbouring latitude rows
+and, per row, the longitude span that the radius covers at that latitude (wider towards the
 poles, the whole circle when a pole is in reach) — so the join is an equi-join on the cell
-key with no cross product. Candidates are then filtered by the exact great-circle distance
-and the nearest one is kept with a map-side-combined `min` over (distance, tie-break) structs.
+key with no cross product. Candidates are filtered by the exact great-circle distance and the
+nearest one is kept with a map-side-combined `min` over (distance, tie-break) structs.
+
+The search runs at radii of 1/16, 1/4 and all of the limit. A point whose nearest place lies
+within the current radius is final, since every place that close was a candidate; only the
+other points go on to the next, coarser level. In dense areas points thus resolve on small
+cells with few candidates each, instead of meeting every place of one large cell.
 """
 
 from __future__ import annotations
@@ -15,6 +20,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .ranks import ensure_checkpoint_dir
+
 EARTH_RADIUS_KM = 6371.0
 
 
@@ -27,18 +34,46 @@ def haversine_km(lat1, lon1, lat2, lon2):
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
+# Search radii as fractions of the distance limit, finest first.
+RADIUS_STEPS = (1 / 16, 1 / 4, 1.0)
+
+
 def nearest_places(
     points: DataFrame,
     places: DataFrame,
     max_km: float,
     point_id: str = "id",
     place_cols: tuple[str, ...] = ("place_id",),
+    steps: tuple[float, ...] = RADIUS_STEPS,
 ) -> DataFrame:
     """For every point (`point_id`, `lat`, `lon`), the nearest place within `max_km`.
 
     Returns one row per point with `place_cols` of the nearest place and `distance_km`, all null
     when no place is in range. Ties go to the smaller `place_cols` values, nulls last.
     """
+    pending = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(point_id, "lat", "lon")
+    ensure_checkpoint_dir(points)
+    found = []
+    for step in steps:
+        # Each level's result feeds the next level and the final union: checkpoint it once.
+        level = _nearest_within(pending, places, max_km * step, point_id, place_cols).checkpoint(eager=True)
+        found.append(level)
+        if step < steps[-1]:
+            pending = pending.join(level.select(point_id), point_id, "left_anti")
+    best = found[0]
+    for level in found[1:]:
+        best = best.unionByName(level)
+    return points.select(point_id).join(best, point_id, "left")
+
+
+def _nearest_within(
+    points: DataFrame,
+    places: DataFrame,
+    max_km: float,
+    point_id: str,
+    place_cols: tuple[str, ...],
+) -> DataFrame:
+    """Points with a place within `max_km`, with the nearest one (points without are left out)."""
     cell = math.degrees(max_km / EARTH_RADIUS_KM)
     n_lon = max(1, math.ceil(360.0 / cell))
     # Longitude cells divide the circle exactly, so cell numbers wrap cleanly at longitude 180.
@@ -77,8 +112,7 @@ def nearest_places(
     for c in place_cols:
         order_key += [F.col(c).isNull(), F.col(c)]
     best = cand.groupBy(point_id).agg(F.min(F.struct(*order_key, *[F.col(c).alias(f"v_{c}") for c in place_cols])).alias("b"))
-    best = best.select(point_id, *[F.col(f"b.v_{c}").alias(c) for c in place_cols], F.col("b.distance_km").alias("distance_km"))
-    return points.select(point_id).join(best, point_id, "left")
+    return best.select(point_id, *[F.col(f"b.v_{c}").alias(c) for c in place_cols], F.col("b.distance_km").alias("distance_km"))
 
 
 def reverse_geocode_machines(locations: DataFrame, stores: DataFrame, max_km: float = 5.0) -> DataFrame:
