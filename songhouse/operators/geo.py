@@ -34,6 +34,12 @@ def haversine_km(lat1, lon1, lat2, lon2):
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
+def _has_position():
+    """Latitude and longitude present and numbers (not NaN)."""
+    lat, lon = F.col("lat"), F.col("lon")
+    return lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
+
+
 # Search radii as fractions of the distance limit, finest first.
 RADIUS_STEPS = (1 / 16, 1 / 4, 1.0)
 
@@ -51,7 +57,7 @@ def nearest_places(
     Returns one row per point with `place_cols` of the nearest place and `distance_km`, all null
     when no place is in range. Ties go to the smaller `place_cols` values, nulls last.
     """
-    pending = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(point_id, "lat", "lon")
+    pending = points.where(_has_position()).select(point_id, "lat", "lon")
     ensure_checkpoint_dir(points)
     found = []
     for step in steps:
@@ -83,14 +89,14 @@ def _nearest_within(
     def lon_cell(lon):
         return F.pmod(F.floor((lon + 180.0) / lon_size), F.lit(n_lon)).cast("bigint")
 
-    pl = places.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+    pl = places.where(_has_position()).select(
         *place_cols,
         F.col("lat").alias("p_lat"),
         F.col("lon").alias("p_lon"),
         F.floor(F.col("lat") / cell).cast("bigint").alias("cell_lat"),
         lon_cell(F.col("lon")).alias("cell_lon"),
     )
-    pts = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(point_id, "lat", "lon")
+    pts = points.where(_has_position()).select(point_id, "lat", "lon")
     # Half-width in degrees of longitude reachable from the point's latitude band.
     band_cos = F.cos(F.radians(F.least(F.lit(90.0), F.abs(F.col("lat")) + F.lit(cell))))
     half = F.when(band_cos <= F.lit(reach), F.lit(180.0)).otherwise(F.degrees(F.asin(F.lit(reach) / band_cos)))

@@ -59,7 +59,7 @@ def timely_events(lines: DataFrame) -> DataFrame:
     `epoch` (seconds) and `event_time` (timestamp)."""
     ev = kept_events(lines).withColumn("epoch", epoch_seconds("epoch_field"))
     line_day = local_day(F.col("epoch"))
-    archive_day = F.to_date(F.col("archive_dt"), "yyyyMMdd")
+    archive_day = F.try_to_date(F.col("archive_dt"), "yyyyMMdd")
     timely = F.col("epoch").isNotNull() & F.date_diff(archive_day, line_day).between(0, MAX_LATENESS_DAYS)
     return ev.where(timely).withColumn("event_time", F.timestamp_seconds("epoch"))
 
@@ -104,7 +104,7 @@ def stream_dedup_log_lines(spark: SparkSession, tables_dir: str, max_files_per_t
     wh = Warehouse.for_sources(spark, tables_dir)
     ck = checkpoint_root(spark, wh)
     src = stream_table(spark, tables_dir, "client_log", max_files_per_trigger).withColumn(
-        "archive_ts", F.to_timestamp(F.col("archive_dt"), "yyyyMMdd")
+        "archive_ts", F.try_to_timestamp(F.col("archive_dt"), F.lit("yyyyMMdd"))
     )
     deduped = src.withWatermark("archive_ts", "1 day").dropDuplicates(["archive_dt", "line", "archive_ts"])
     q = (
