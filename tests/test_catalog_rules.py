@@ -10,6 +10,9 @@ from songhouse.sources.tables import read_table
 
 NO = R.NO_ALBUM
 
+# The literal catalog values below are made up for the tests (a few follow the raw catalog's
+# formats), including deliberately malformed ones.
+
 
 def one_col(spark, values, expr):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")

@@ -22,6 +22,7 @@ def test_log_report_matches_sql(spark, small_dir, odd_dir, name, which):
 
 
 def test_literal_lines(spark):
+    # Made-up log lines for the test, including deliberately broken ones.
     lines = [
         '1575336797&96075&MINIK_CLIENT_ADVERTISEMENT_RECORD&{"uid": 0}&3.0.1.15&2.4.4.30',
         f'1&2&{PLAY}&{{"songid":"s1","uid":0}}&a&b',
@@ -57,6 +58,7 @@ def test_ingest_rerun_and_round_trip(spark, odd_dir):
 def test_tsv_round_trip_of_awkward_text(spark, scratch):
     from songhouse.sources import text_export
 
+    # Made-up awkward values for the test.
     vals = [None, "", " lead", "trail ", "a\tb", "line\nbreak", "cr\rx", 'quo"te', "back\\slash", "\\N", "\\t", "é中"]
     df = spark.createDataFrame([(v, str(i)) for i, v in enumerate(vals)], "a string, b string")
     text_export.write_tsv_partition(df, ["a", "b"], f"{scratch}/tsv", "20260101")
