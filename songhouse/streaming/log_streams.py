@@ -194,7 +194,8 @@ def stream_song_play_counts(spark: SparkSession, tables_dir: str, max_files_per_
 
     The streaming state counts rows per (day, song, user), spread over tasks by all three
     keys; nothing is dropped for lateness. Each micro-batch upserts the changed (day, song,
-    user) counts, then recomputes and upserts the (day, song) rows it touched from them.
+    user) counts, then recomputes and upserts the (day, song) rows it touched from them,
+    reading only the day folders the batch touched (the batch's days are a short list).
     """
     wh = Warehouse.for_sources(spark, tables_dir)
     ck = checkpoint_root(spark, wh)
@@ -203,15 +204,17 @@ def stream_song_play_counts(spark: SparkSession, tables_dir: str, max_files_per_
     triples = src.groupBy("data_dt", "songid", "uid").agg(F.count(F.lit(1)).alias("n"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_versions(batch, batch_id, triples_path, ["data_dt", "songid", "uid"], TRIPLES_SCHEMA)
+        keys = ["data_dt", "songid", "uid"]
+        write_versions(batch, batch_id, triples_path, keys, TRIPLES_SCHEMA, partition_by="data_dt")
         touched = batch.select("data_dt", "songid").distinct()
-        current = read_latest(batch.sparkSession, triples_path, ["data_dt", "songid", "uid"], TRIPLES_SCHEMA)
+        days = [r["data_dt"] for r in batch.select("data_dt").distinct().collect()]
+        current = read_latest(batch.sparkSession, triples_path, keys, TRIPLES_SCHEMA, where=F.col("data_dt").isin(days))
         counts = (
             current.join(touched, ["data_dt", "songid"], "left_semi")
             .groupBy("data_dt", "songid")
             .agg(F.sum("n").cast("bigint").alias("plays"), F.count("uid").alias("users"))
         )
-        write_versions(counts, batch_id, counts_path, ["data_dt", "songid"], COUNTS_SCHEMA)
+        write_versions(counts, batch_id, counts_path, ["data_dt", "songid"], COUNTS_SCHEMA, partition_by="data_dt")
 
     q = (
         triples.writeStream.outputMode("update")

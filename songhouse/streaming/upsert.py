@@ -14,7 +14,7 @@ read.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMPACT_EVERY = 20
@@ -38,10 +38,13 @@ def latest_snapshot(spark: SparkSession, path: str) -> int | None:
     return row["m"] if row else None
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+def read_latest(
+    spark: SparkSession, path: str, keys: list[str], schema: str, where: Column | None = None
+) -> DataFrame:
     """The current rows of the table: per key, the latest stored version.
 
-    `schema` lists the stored columns (keys and values).
+    `schema` lists the stored columns (keys and values). `where`, a condition on key columns,
+    restricts the read; on the partition column of a partitioned table it prunes folders.
     """
     base = path.rstrip("/")
     upto = latest_snapshot(spark, base)
@@ -52,6 +55,8 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str) ->
     if upto is not None:
         snap = _read(spark, f"{base}/snapshots", schema + ", upto bigint")
         parts.append(snap.where(F.col("upto") == upto).withColumnRenamed("upto", "batch_id"))
+    if where is not None:
+        parts = [p.where(where) for p in parts]
     if not parts:
         return spark.createDataFrame([], schema)
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -67,11 +72,22 @@ def write_versions(
     keys: list[str] | None = None,
     schema: str | None = None,
     compact_every: int = COMPACT_EVERY,
+    partition_by: str | None = None,
 ) -> None:
     """Stores the changed rows of one micro-batch; every `compact_every` batches (when `keys`
-    and `schema` are given) also writes a snapshot of the whole current content."""
+    and `schema` are given) also writes a snapshot of the whole current content.
+
+    `partition_by` names a key column to partition the stored rows by, so that reads
+    restricted on it touch only its folders.
+    """
     base = path.rstrip("/")
-    batch.write.mode("overwrite").parquet(f"{base}/versions/batch_id={batch_id}")
+
+    def write(df: DataFrame, target: str) -> None:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(target)
+
+    write(batch, f"{base}/versions/batch_id={batch_id}")
     if keys is not None and schema is not None and compact_every and batch_id > 0 and batch_id % compact_every == 0:
-        current = read_latest(batch.sparkSession, base, keys, schema)
-        current.write.mode("overwrite").parquet(f"{base}/snapshots/upto={batch_id}")
+        write(read_latest(batch.sparkSession, base, keys, schema), f"{base}/snapshots/upto={batch_id}")

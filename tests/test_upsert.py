@@ -19,3 +19,17 @@ def test_latest_per_key_with_snapshots(spark, scratch):
     assert latest_snapshot(spark, path) == 6
     got = {r.k: r.v for r in read_latest(spark, path, ["k"], SCHEMA).collect()}
     assert got == expected
+
+
+def test_partitioned_table_reads_one_day(spark, scratch):
+    path = f"{scratch}/upsert_by_day"
+    schema = "day string, k string, v bigint"
+    for batch_id in range(4):
+        rows = [(f"d{batch_id % 2}", f"k{i}", batch_id) for i in range(3)]
+        write_versions(spark.createDataFrame(rows, schema), batch_id, path, ["day", "k"], schema, 2, partition_by="day")
+    from pyspark.sql import functions as F
+
+    got = {(r.day, r.k): r.v for r in read_latest(spark, path, ["day", "k"], schema, where=F.col("day") == "d1").collect()}
+    assert got == {("d1", "k0"): 3, ("d1", "k1"): 3, ("d1", "k2"): 3}
+    everything = read_latest(spark, path, ["day", "k"], schema).collect()
+    assert {(r.day, r.k): r.v for r in everything}[("d0", "k0")] == 2
