@@ -74,6 +74,7 @@ def test_route_and_read_back(spark, odd_dir):
     one = ingest.read_event_type_day(spark, odd_dir, day, PLAY)
     assert one.count() == direct.where(F.col("event_type") == PLAY).count()
     assert ingest.read_event_type_day(spark, odd_dir, day, "NO_SUCH_TYPE").count() == 0
+    assert ingest.read_event_type_day(spark, odd_dir, "20250101", PLAY).count() == 0
 
 
 def test_backfill_resumes(spark, small_dir):
