@@ -10,7 +10,7 @@ DEFAULT_DAY = "20261215"
 # First day of the default backfill range; the range ends on the run day.
 DEFAULT_BACKFILL_FROM = "20261209"
 
-# Serving database of the ranking and the machine dimension when the caller passes none:
-# an in-process Derby database, visible to this Spark application only.
+# Development fallback for the serving database when neither the call nor the session names
+# one: an in-process Derby database, visible to this Spark application only.
 DEFAULT_SERVING_URL = "jdbc:derby:memory:songhouse_serving;create=true"
 DEFAULT_SERVING_PROPERTIES = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
