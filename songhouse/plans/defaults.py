@@ -7,9 +7,6 @@ passes none.
 # Run day used when none is given (yyyyMMdd).
 DEFAULT_DAY = "20261215"
 
-# First day of the default backfill range; the range ends on the run day.
-DEFAULT_BACKFILL_FROM = "20261209"
-
 # Development fallback for the serving database when neither the call nor the session names
 # one: an in-process Derby database, visible to this Spark application only.
 DEFAULT_SERVING_URL = "jdbc:derby:memory:songhouse_serving;create=true"
