@@ -11,6 +11,8 @@ plans run continuously with another trigger.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +28,16 @@ MAX_LATENESS_DAYS = 3
 
 
 def checkpoint_root(spark: SparkSession, warehouse: Warehouse) -> str:
-    """Stable folder for stream checkpoints: under `spark.checkpoint.dir` when the session sets
-    it, else under the warehouse."""
+    """Stable folder for the stream checkpoints of one warehouse.
+
+    It lies under `spark.checkpoint.dir` when the session names one, else under the warehouse,
+    and is keyed by the warehouse's own location: a stream's progress belongs to the tables it
+    writes, so a new warehouse starts its streams afresh and the same warehouse resumes them.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     base = configured.rstrip("/") if configured else f"{warehouse.root}/_checkpoints"
-    return f"{base}/{warehouse.database}"
+    key = hashlib.sha1(warehouse.root.encode()).hexdigest()[:12]
+    return f"{base}/{warehouse.database}_{key}"
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

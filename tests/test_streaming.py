@@ -70,3 +70,17 @@ def test_song_count_stream(spark, stream_dir, odd_dir):
     assert srt(got) == srt(want)
     again = S.stream_song_play_counts(spark, stream_dir, max_files_per_trigger=1).collect()
     assert srt(again) == srt(want)
+
+
+def test_new_warehouse_starts_streams_afresh(spark, small_dir, scratch):
+    from songhouse.sources.warehouse import WAREHOUSE_CONF
+
+    want = song_daily_plays(spark.read.parquet(f"{small_dir}/song_plays.parquet")).select(
+        "data_dt", "songid", "plays", "users").collect()
+    first = S.stream_song_play_counts(spark, small_dir).collect()
+    spark.conf.set(WAREHOUSE_CONF, os.path.join(scratch, "another_warehouse"))
+    try:
+        second = S.stream_song_play_counts(spark, small_dir).collect()
+    finally:
+        spark.conf.unset(WAREHOUSE_CONF)
+    assert srt(first) == srt(want) and srt(second) == srt(want)
