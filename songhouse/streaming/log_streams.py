@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,26 +104,56 @@ def stream_client_log_ingest(spark: SparkSession, tables_dir: str, max_files_per
 # ------------------------------------------------------------------ dedup
 
 
+DEDUP_SCHEMA = "line string, archive_dt string, batch_id bigint"
+
+
 def stream_dedup_log_lines(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams the client log without lines repeated within an archive day.
 
-    The archive day is the event time, with a one-day watermark, so the dedup state only holds
-    the lines of archive days still open."""
+    Each micro-batch first removes its own repeats with a map-side-combined aggregation, so a
+    line copied many times never sends its copies to one task; then it drops the lines already
+    stored for its archive days, reading only those days' folders of earlier batches; then it
+    stores the new lines under its batch id. The stored lines are the dedup state, limited by
+    day; a re-run batch replaces its own folder and compares only with earlier batches, so no
+    line is emitted twice.
+    """
     wh = Warehouse.for_sources(spark, tables_dir)
     ck = checkpoint_root(spark, wh)
-    src = stream_table(spark, tables_dir, "client_log", max_files_per_trigger).withColumn(
-        "archive_ts", F.try_to_timestamp(F.col("archive_dt"), F.lit("yyyyMMdd"))
-    )
-    deduped = src.withWatermark("archive_ts", "1 day").dropDuplicates(["archive_dt", "line", "archive_ts"])
+    path = wh.path("stream_dedup_lines")
+    src = stream_table(spark, tables_dir, "client_log", max_files_per_trigger)
+
+    def store_new(batch: DataFrame, batch_id: int) -> None:
+        distinct = batch.select("archive_dt", "line").distinct()
+        days = [r["archive_dt"] for r in distinct.select("archive_dt").distinct().collect()]
+        if not days:
+            return
+        seen = _read_batches(batch.sparkSession, path)
+        fresh = distinct
+        if seen is not None:
+            earlier = seen.where(F.col("archive_dt").isin(days) & (F.col("batch_id") < batch_id))
+            fresh = distinct.join(earlier.select("archive_dt", "line"), ["archive_dt", "line"], "left_anti")
+        fresh.write.mode("overwrite").partitionBy("archive_dt").parquet(f"{path}/batch_id={batch_id}")
+
     q = (
-        deduped.select("archive_dt", "line")
-        .writeStream.format("parquet")
+        src.writeStream.foreachBatch(store_new)
         .option("checkpointLocation", f"{ck}/stream_dedup")
         .trigger(availableNow=True)
-        .start(wh.path("stream_dedup_lines"))
+        .start()
     )
     _run([q])
-    return spark.read.schema(schemas.CLIENT_LOG).parquet(wh.path("stream_dedup_lines"))
+    stored = _read_batches(spark, path)
+    if stored is None:
+        return spark.createDataFrame([], schemas.CLIENT_LOG)
+    return stored.select("archive_dt", "line")
+
+
+def _read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        df = spark.read.schema(DEDUP_SCHEMA).parquet(path)
+        df.schema
+        return df
+    except AnalysisException:
+        return None
 
 
 # ------------------------------------------------------------------ hourly activity

@@ -84,3 +84,17 @@ def test_new_warehouse_starts_streams_afresh(spark, small_dir, scratch):
     finally:
         spark.conf.unset(WAREHOUSE_CONF)
     assert srt(first) == srt(want) and srt(second) == srt(want)
+
+
+def test_dedup_across_batches(spark, odd_dir, scratch):
+    target = os.path.join(scratch, "repeat_tables")
+    df = spark.read.parquet(os.path.join(odd_dir, "client_log.parquet"))
+    some = df.where(F.col("archive_dt") <= "20261110")
+    for part in (some, some.where(F.col("archive_dt") >= "20261105"), df.where(F.col("archive_dt") > "20261110")):
+        part.coalesce(1).write.mode("append").parquet(os.path.join(target, "client_log.parquet"))
+        time.sleep(1.1)
+    got = S.stream_dedup_log_lines(spark, target, max_files_per_trigger=1).collect()
+    want = df.select("archive_dt", "line").distinct().collect()
+    assert srt(got) == srt(want)
+    again = S.stream_dedup_log_lines(spark, target, max_files_per_trigger=1).collect()
+    assert srt(again) == srt(want)
