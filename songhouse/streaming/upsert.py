@@ -85,7 +85,10 @@ def write_versions(
     def write(df: DataFrame, target: str) -> None:
         writer = df.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(partition_by)
+            # Rows arrive spread over every state partition; gathering each folder's rows (one
+            # micro-batch's changes) into one task writes one file per folder per batch, not
+            # one per state partition and folder.
+            writer = df.repartition(F.col(partition_by)).write.mode("overwrite").partitionBy(partition_by)
         writer.parquet(target)
 
     write(batch, f"{base}/versions/batch_id={batch_id}")
