@@ -2,8 +2,9 @@
 
 Sources are the raw Parquet tables read as file streams with their fixed schemas. Every job
 keeps its progress in a checkpoint folder, so a restart resumes after the last committed
-micro-batch: file sinks commit each batch's files through their own log (append jobs), and
-running aggregates are stored as a keyed upsert table whose batch folders are idempotent.
+micro-batch: file sinks commit each batch's files through their own log (append jobs), while
+running aggregates and the dedup store write one folder per micro-batch, which a re-run of
+that batch replaces, so nothing is written twice.
 
 The runnable entry points process everything available and stop (`availableNow`); the same
 plans run continuously with another trigger.
