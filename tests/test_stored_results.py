@@ -25,3 +25,10 @@ def test_stream_results_match_sql(spark, small_dir, name):
 
 def test_stream_ingest_matches_sql(spark, small_dir):
     assert_same_rows(log_streams.stream_client_log_ingest(spark, small_dir), small_dir, ingest.ALL_PLAYS_SQL)
+
+
+def test_event_types_differing_in_case_stay_apart(spark, odd_dir):
+    day = "20261215"
+    lower = "MINIK_CLIENT_SONG_PLAY_OPERATE_REQ".lower()
+    wanted = f"SELECT * FROM ({ingest.ingest_sql('route_events_by_type', day)}) WHERE event_type = '{lower}'"
+    assert_same_rows(ingest.read_event_type_day(spark, odd_dir, day, lower), odd_dir, wanted)
