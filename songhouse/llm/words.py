@@ -51,9 +51,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and the offsets of its rows in them; null rows are empty."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    column = column.cast(pa.large_string())
+    column = column.cast(pa.large_binary())
     if column.null_count:
-        column = column.fill_null("")
+        column = column.fill_null(b"")
     _, offsets, data = column.buffers()
     ends = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
@@ -124,3 +124,16 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
         out *= _BASE
         out += hashes[i : len(hashes) - size + 1 + i]
     return mix(out)
+
+
+def slices(batch: pa.RecordBatch, column: str = "text", limit: int = 4 << 20) -> list[pa.RecordBatch]:
+    """The batch cut into runs of rows of about `limit` text bytes each, to bound working memory."""
+    lengths = text_lengths(batch.column(column))
+    part = np.cumsum(lengths) // limit
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(lengths)]
+    return [batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a]
+
+
+def text_lengths(column: pa.Array) -> np.ndarray:
+    """UTF-8 bytes of each row; null rows have none."""
+    return np.diff(text_bytes(column)[1])
