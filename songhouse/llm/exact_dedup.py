@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .storage import stage, table, text_or_empty
@@ -69,10 +69,14 @@ def _digest_array(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, 32).copy()
 
 
+def text_digest(text_column: str = "text") -> Column:
+    """The SHA-256 of a text in lower-case hexadecimal digits."""
+    return F.sha2(text_or_empty(text_column).cast("binary"), 256)
+
+
 def digests_of(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """`id` and the 32-byte `digest` of every text."""
-    digest = F.unhex(F.sha2(text_or_empty(text_column).cast("binary"), 256))
-    return docs.select(F.col(id_column).cast("bigint").alias("id"), digest.alias("digest"))
+    return docs.select(F.col(id_column).cast("bigint").alias("id"), F.unhex(text_digest(text_column)).alias("digest"))
 
 
 def _shard():

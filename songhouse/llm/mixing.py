@@ -111,6 +111,17 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, most
     )
 
 
+def take_mix(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:
+    """The rows of `docs` as often as the mix takes them.
+
+    Rows with one id and source share their hash, so they are taken alike.
+    """
+    mixed = mix_sources(docs, weights, most).where("times > 0").select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("times").alias("_times")).distinct()
+    same = docs["doc_id"].eqNullSafe(F.col("_id")) & docs["source"].eqNullSafe(F.col("_source"))
+    turn = F.explode(F.sequence(F.lit(1), F.col("_times").cast("int"))).alias("_turn")
+    return docs.join(mixed, same).select(*[docs[c] for c in docs.columns], turn).drop("_turn")
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mix of all `documents`."""
     return mix_sources(table(spark, tables_dir, "documents"))

@@ -28,3 +28,18 @@ def stage(df: DataFrame) -> DataFrame:
 
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
+
+
+def keep_rows(docs: DataFrame, kept: DataFrame, node: Column) -> DataFrame:
+    """The rows of `docs` that `kept` names by `doc_id` and `node`, each named row once.
+
+    `node` is the column expression that gives a document's node. Rows of `docs` that agree in both
+    are copies of each other, of which one stays.
+    """
+    named = kept.groupBy("doc_id", "node").agg(F.count(F.lit(1)).alias("rows"))
+    named = stage(named.select(F.col("doc_id").alias("_id"), F.col("node").alias("_node"), "rows"))
+    marked = docs.withColumn("_own", node)
+    same = (F.col("_own") == F.col("_node")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    single = marked.join(named.where("rows = 1"), same, "left_semi")
+    repeated = marked.join(named.where("rows > 1"), same, "left_semi").dropDuplicates(["doc_id", "_own"])
+    return single.unionByName(repeated).select(*docs.columns)
