@@ -9,10 +9,11 @@ product.
 
 Signatures are cut into bands. Texts that share a band are candidates; candidates are compared on
 their full sets of word runs and linked at a similarity of at least 0.8, and linked texts form one
-class. In a bucket every text is first compared with about two others, the same for all buckets.
-Texts that this leaves in different classes of one bucket are compared with further ones, in
-growing rounds, until every pair in a bucket was compared or lies in one class. So a large group of
-copies never makes all its pairs, and no link between buckets' classes is lost.
+class. In a bucket all texts are first compared with its centre, the text that shares most buckets
+with others, which for a family of edited copies is most often their common source. Texts that this
+leaves outside the centre's class are compared with every text of another class if the bucket is
+small, and with a second centre if it is large. So a large group of copies never makes
+all its pairs.
 
 Defined results: equal texts are always one class, also null and empty ones, which count as equal;
 texts of one to four words are a single run; null ids never lead a class unless all are null;
@@ -36,8 +37,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 4
-COMPARED_FIRST = 2
-COMPARED_GROWTH = 8
+SMALL_BUCKET = 16
+CENTRES = 2
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -132,30 +133,38 @@ def text_node(text: str = "text") -> Column:
     return F.substring(F.sha2(text_or_empty(text).cast("binary"), 256), 1, 32)
 
 
-def link_texts(shared: DataFrame, sets: DataFrame) -> DataFrame | None:
+def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (`a`, `b`) of nodes that are similar enough."""
+    first = pairs.join(sets.select(F.col("node").alias("a"), F.col("elements").alias("x")), "a")
+    both = first.join(sets.select(F.col("node").alias("b"), F.col("elements").alias("y")), "b")
+    return stage(both.select("a", "b", "x", "y").mapInArrow(_similar, "a string, b string"))
+
+
+def link_texts(shared: DataFrame, sets: DataFrame) -> DataFrame:
     """`node`, `component` of linked texts, from `shared` (`bucket`, `node`, `size`) and their `elements`."""
-    draw = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / float(1 << 30) * F.col("size")
-    drawn = stage(shared.withColumn("draw", draw))
-    links, groups, low, high = None, None, 0, COMPARED_FIRST
-    while True:
-        rows = drawn
-        if groups is not None:
-            rows = drawn.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            mixed = rows.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-            rows = stage(rows.join(mixed.where("least != most").select("bucket"), "bucket"))
-            if rows.where(F.col("size") > low).isEmpty():
-                return groups
-        else:
-            rows = rows.withColumn("component", F.col("node"))
-        leaders = rows.where((F.col("draw") >= low) & (F.col("draw") < high)).select("bucket", F.col("node").alias("leader"), F.col("component").alias("of"))
-        pairs = rows.join(leaders, "bucket").where("component != of")
-        pairs = pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-        first = pairs.join(sets.select(F.col("node").alias("a"), F.col("elements").alias("x")), "a")
-        both = first.join(sets.select(F.col("node").alias("b"), F.col("elements").alias("y")), "b")
-        found = stage(both.select("a", "b", "x", "y").mapInArrow(_similar, "a string, b string"))
+    weights = shared.groupBy("node").agg(F.sum("size").alias("weight"))
+    apart = stage(shared.join(weights, "node").withColumn("component", F.col("node")))
+    links = groups = None
+    for turn in range(CENTRES):
+        centres = apart.groupBy("bucket").agg(F.max_by("node", F.struct("weight", "node")).alias("centre"))
+        pairs = apart.join(centres, "bucket").where("node != centre").select("node", F.col("centre").alias("other"))
+        if turn == 1:  # small buckets are done with all that is left
+            few = apart.where(F.col("size") <= SMALL_BUCKET)
+            others = shared.join(groups, "node", "left").select("bucket", F.col("node").alias("other"), F.coalesce("component", "node").alias("of"))
+            pairs = pairs.unionByName(few.join(others, "bucket").where("component != of").select("node", "other"))
+        pairs = stage(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+        if groups is not None and pairs.isEmpty():
+            break
+        found = _compare(pairs, sets)
         links = found if links is None else links.unionByName(found)
         groups = stage(connected_components(links))
-        low, high = high, high * COMPARED_GROWTH
+        # Texts that are not in the class of their bucket's centre go on.
+        of_centre = centres.join(groups.select(F.col("node").alias("centre"), F.col("component").alias("of")), "centre", "left")
+        of_centre = of_centre.select("bucket", F.coalesce("of", "centre").alias("of"))
+        placed = apart.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        left = placed.join(of_centre, "bucket").where("component != of").drop("of")
+        apart = stage(left if turn == 0 else left.where(F.col("size") > SMALL_BUCKET))
+    return groups
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
