@@ -130,28 +130,26 @@ def epoch_ms_text(ms: Column) -> Column:
 
 
 _SIX_INTS = r"^([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)"
-# Field values above this are treated as unreadable so that date arithmetic cannot overflow.
-_FIELD_LIMIT = 100000000
+# More seconds than all years up to 9999 have.
+_MANY_SECONDS = 10**12
 
 
 def lenient_time_text(text: Column) -> Column:
     """Text that begins with `y-M-d H:m:s` read leniently: fields roll over (Feb 30 is Mar 2)
-    and trailing text is ignored. Null when the text does not begin so or the year leaves 1..9999."""
-    parts = [F.regexp_extract(text, _SIX_INTS, i).try_cast("bigint") for i in range(1, 7)]
-    y, mo, d, h, mi, s = parts
-    bounded = text.rlike(_SIX_INTS)
-    for p in parts:
-        bounded = bounded & (p <= F.lit(_FIELD_LIMIT))
-    base = F.try_make_timestamp_ntz(y.cast("int"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    month_start = F.timestamp_add("MONTH", mo - 1, base)
-    ts = F.timestamp_add(
-        "SECOND",
-        (d - 1) * 86400 + h * 3600 + mi * 60 + s,
-        month_start,
-    )
-    safe = bounded & y.between(1, 9999)
-    year = F.year(ts)
-    return F.when(safe & year.between(1, 9999), F.date_format(ts, TIME_PATTERN))
+    and trailing text is ignored. Null when the text does not begin so or the year leaves 1..9999.
+
+    Months are carried into years first; sums too large for a number are null like any other time
+    past year 9999.
+    """
+    y, mo, d, h, mi, s = (F.regexp_extract(text, _SIX_INTS, i).try_cast("bigint") for i in range(1, 7))
+    months = F.try_subtract(F.try_add(F.try_multiply(y, F.lit(12)), mo), F.lit(1))
+    year = F.floor(months / 12)
+    month = F.when(year.between(1, 9999), F.pmod(months, F.lit(12)) + 1)
+    base = F.try_make_timestamp_ntz(F.when(year.between(1, 9999), year).cast("int"), month.cast("int"), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    seconds = F.try_add(F.try_multiply(F.try_subtract(d, F.lit(1)), F.lit(86400)), F.try_multiply(h, F.lit(3600)))
+    seconds = F.try_add(F.try_add(seconds, F.try_multiply(mi, F.lit(60))), s)
+    ts = F.timestamp_add("SECOND", F.when(seconds <= _MANY_SECONDS, seconds), base)
+    return F.when(text.rlike(_SIX_INTS) & F.year(ts).between(1, 9999), F.date_format(ts, TIME_PATTERN))
 
 
 def post_time(raw="post_time") -> Column:

@@ -58,6 +58,12 @@ def epoch_seconds(epoch_field: Column | str = "epoch_field") -> Column:
     return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
 
 
+def epoch_day(epoch: Column) -> Column:
+    """Days from 1970-01-01 to the UTC+8 day of epoch seconds of any size, as a whole number."""
+    past = F.pmod(epoch, F.lit(86400)) + F.lit(8 * 3600)
+    return F.floor((epoch - F.pmod(epoch, F.lit(86400))) / F.lit(86400).cast("decimal(5,0)")).cast("bigint") + F.floor(past / 86400)
+
+
 LOCAL_OFFSET = "+08:00"
 
 

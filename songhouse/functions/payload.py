@@ -4,9 +4,9 @@ A play payload is a JSON object. Ten keys are read, matched case-sensitively; a
 kept as is, a number as its JSON text, and a missing key or JSON null gives null. A payload that
 is not a JSON object (truncated text, an array, a number) is flagged instead of failing the job.
 
-Validity is decided by `json_object_keys`, which is null for anything but one JSON object, and
-each payload is parsed once, in a projection of its own; the ten fields are then read from the
-parsed struct, so the parse is not repeated per field.
+Bare numbers are quoted before the fields are read, which keeps their text (`1.50` stays `1.50`).
+The fields are read from one parsed struct in a projection of its own, so the parse is not repeated
+per field.
 """
 
 from __future__ import annotations
@@ -32,15 +32,21 @@ PLAY_FIELDS = [
 PAYLOAD_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in PLAY_FIELDS])
 
 
+# Text up to the next bare number, skipping strings whole, and that number.
+_BARE_NUMBER = r'\G((?:[^"0-9\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+\-]*)'
+
+
 def payload_ok(payload: Column | str = "payload") -> Column:
     """True only for a payload that is exactly one JSON object.
 
-    Spark's JSON reader stops after the first complete value, so the text must also start
-    with `{` and end with `}`.
+    The text must be valid both as the only element of an array and as the value of a key, so
+    text before or after the object, or a second value, makes it invalid.
     """
     c = F.col(payload) if isinstance(payload, str) else payload
-    ok = F.json_object_keys(c).isNotNull() & c.rlike(r"^\s*\{[\s\S]*\}\s*\z")
-    return F.coalesce(ok, F.lit(False))
+    listed = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    keyed = F.try_parse_json(F.concat(F.lit('{"x":'), c, F.lit("}")))
+    ok = keyed.isNotNull() & F.schema_of_variant(listed).startswith("ARRAY<OBJECT")
+    return F.coalesce(ok & F.try_variant_get(listed, "$[1]", "string").isNull(), F.lit(False))
 
 
 def with_play_fields(df: DataFrame, payload_col: str = "payload", keep: list[str] | None = None) -> DataFrame:
@@ -49,7 +55,7 @@ def with_play_fields(df: DataFrame, payload_col: str = "payload", keep: list[str
     parsed = df.select(
         *keep,
         payload_ok(payload_col).alias("payload_ok"),
-        F.from_json(F.col(payload_col), PAYLOAD_SCHEMA).alias("_play"),
+        F.from_json(F.regexp_replace(payload_col, _BARE_NUMBER, '$1"$2"'), PAYLOAD_SCHEMA).alias("_play"),
     )
     ok = F.col("payload_ok")
     return parsed.select(*keep, "payload_ok", *[F.when(ok, F.col("_play")[name]).alias(name) for name in PLAY_FIELDS])

@@ -31,17 +31,17 @@ def _epoch_sql(ms: str) -> str:
 
 
 def _lenient_sql(t: str) -> str:
-    part = [f"try_cast(regexp_extract({t}, {_SIX}, {i}) AS BIGINT)" for i in range(1, 7)]
-    y, mo, d, h, mi, s = part
-    bounded = " AND ".join([f"coalesce({t} RLIKE {_SIX}, false)"] + [f"{p} <= {R._FIELD_LIMIT}" for p in part])
+    y, mo, d, h, mi, s = (f"try_cast(regexp_extract({t}, {_SIX}, {i}) AS BIGINT)" for i in range(1, 7))
+    months = f"try_subtract(try_add(try_multiply({y}, 12L), {mo}), 1L)"
+    year = f"CASE WHEN floor({months} / 12) BETWEEN 1 AND 9999 THEN CAST(floor({months} / 12) AS INT) END"
+    month = f"CAST(pmod({months}, 12L) + 1 AS INT)"
+    days = f"try_add(try_multiply(try_subtract({d}, 1L), 86400L), try_multiply({h}, 3600L))"
+    seconds = f"try_add(try_add({days}, try_multiply({mi}, 60L)), {s})"
     ts = (
-        f"timestampadd(SECOND, ({d} - 1) * 86400 + {h} * 3600 + {mi} * 60 + {s}, "
-        f"timestampadd(MONTH, {mo} - 1, try_make_timestamp_ntz(CAST({y} AS INT), 1, 1, 0, 0, 0)))"
-    )
-    return (
-        f"CASE WHEN {bounded} AND {y} BETWEEN 1 AND 9999 AND year({ts}) BETWEEN 1 AND 9999 "
-        f"THEN date_format({ts}, '{R.TIME_PATTERN}') END"
+        f"timestampadd(SECOND, CASE WHEN {seconds} <= {R._MANY_SECONDS} THEN {seconds} END, "
+        f"try_make_timestamp_ntz({year}, {month}, 1, 0, 0, 0))"
     )
+    return f"CASE WHEN {t} RLIKE {_SIX} AND year({ts}) BETWEEN 1 AND 9999 THEN date_format({ts}, '{R.TIME_PATTERN}') END"
 
 
 ALBUM_TITLE_SQL = (

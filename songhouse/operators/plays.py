@@ -22,7 +22,7 @@ MAX_DURATION_SECONDS = 86400
 def valid_duration(dur="dur_time"):
     """`dur_time` as bigint when it is integer text from 0 to 86400, else null."""
     c = F.col(dur) if isinstance(dur, str) else dur
-    v = F.when(c.rlike(r"^[+-]?[0-9]{1,18}\z"), c.try_cast("bigint"))
+    v = F.when(c.rlike(r"^[+-]?0*[0-9]{1,18}\z"), c.try_cast("bigint"))
     return F.when(v.between(0, MAX_DURATION_SECONDS), v)
 
 

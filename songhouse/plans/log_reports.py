@@ -85,9 +85,9 @@ LATE_LOG_LINES_SQL = f"""
 WITH k AS (SELECT archive_dt, f[1] AS e FROM (SELECT archive_dt, {_FIELDS_SQL} AS f FROM client_log) WHERE len(f) = 6),
 t AS (SELECT archive_dt, CAST(e AS BIGINT) AS epoch FROM k WHERE regexp_full_match(e, '[0-9]+') AND length(e) <= 18)
 SELECT archive_dt,
-       CAST(date_diff('day', CAST(to_timestamp(epoch + 28800) AT TIME ZONE 'UTC' AS DATE), strptime(archive_dt, '%Y%m%d')::DATE) AS INTEGER) AS lag_days,
+       CAST(date_diff('day', DATE '1970-01-01', strptime(archive_dt, '%Y%m%d')::DATE) - (epoch + 28800) // 86400 AS INTEGER) AS lag_days,
        count(*) AS lines
-FROM t WHERE epoch <= 253402271999 GROUP BY 1, 2
+FROM t GROUP BY 1, 2
 """
 
 MACHINE_LOG_ACTIVITY_SQL = f"""
