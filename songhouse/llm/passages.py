@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .storage import stage, table
-from .words import Words, gram_hashes, slices, split_words
+from .words import Words, gram_hashes, mix, slices, split_words
 
 WINDOW = 20
 ANCHOR = 5
@@ -91,45 +92,47 @@ def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, names=["anchor", "piece", "first_id", "node", "place"])
 
 
-def find_first_places(pieces: list[bytes], places: list[tuple[int, int, int]], copies: list[int]) -> list[list[tuple[int, int, int, int]]]:
-    """For each distinct piece the windows in it that may recur, as (offset, first place).
+def find_first_places(pieces: list[bytes], firsts: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every window in the distinct pieces that may recur: its piece, its offset there, its first place.
 
-    `places` are the first places (id, node, word) of the pieces, `copies` their numbers.
+    `firsts` holds the first place (id, node, word) of each piece in a row, `copies` their numbers.
     """
     numbers: dict[bytes, int] = {}
-    texts = [tuple(numbers.setdefault(w, len(numbers)) for w in piece.split(b" ")) for piece in pieces]
-    seen: dict[int, int] = {}
-    for text, count in zip(texts, copies):
-        for i in range(len(text) - WINDOW + 1):
-            key = hash(text[i : i + WINDOW])
-            seen[key] = seen.get(key, 0) + count
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    for text in texts:
-        for i in range(len(text) - WINDOW + 1):
-            window = text[i : i + WINDOW]
-            if seen[hash(window)] > 1:
-                automaton.add_word(window, [])
-    if not len(automaton):
-        return [[] for _ in pieces]
+    texts = [tuple([numbers.setdefault(w, len(numbers)) for w in piece.split(b" ")]) for piece in pieces]
+    lengths = np.array([len(text) for text in texts], np.int64)
+    of, begins = np.repeat(np.arange(len(texts)), lengths), np.cumsum(lengths) - lengths
+    hashes = gram_hashes(mix(np.fromiter(chain.from_iterable(texts), np.uint64, len(of))), WINDOW)
+    whole = np.flatnonzero(of[: len(hashes)] == of[WINDOW - 1 :])
+    _, one, kind = np.unique(hashes[whole], return_index=True, return_inverse=True)
+    recurs = np.bincount(kind, copies[of[whole]]) > 1
+    models = whole[one[recurs]]
+    if not len(models):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 3), np.int64)
+
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+    for number, (piece, start) in enumerate(zip(of[models].tolist(), (models - begins[of[models]]).tolist())):
+        automaton.add_word(texts[piece][start : start + WINDOW], number)
     automaton.make_automaton()
-    found = []
-    for text, (first_id, node, word) in zip(texts, places):
-        found.append([(end - WINDOW + 1, held) for end, held in automaton.iter(text)])
-        for offset, held in found[-1]:
-            place = (first_id, node, word + offset)
-            if not held:
-                held.append(place)
-            elif place < held[0]:
-                held[0] = place
-    return [[(offset, *held[0]) for offset, held in one] for one in found]
+    asked = np.unique(of[whole[recurs[kind]]])
+    found = [list(automaton.iter(texts[piece])) for piece in asked.tolist()]
+    piece = np.repeat(asked, [len(hits) for hits in found])
+    ends, window = np.fromiter(chain.from_iterable(chain.from_iterable(found)), np.int64, 2 * len(piece)).reshape(-1, 2).T
+
+    offsets = ends - WINDOW + 1
+    places = firsts[piece]
+    places[:, 2] += offsets
+    order = np.lexsort((places[:, 2], places[:, 1], places[:, 0], window))
+    least = order[np.flatnonzero(np.diff(window[order], prepend=-1))]
+    return piece, offsets, places[least[window]]
 
 
 def _first_places(rows: pa.Table) -> pa.Table:
-    firsts = [(r["first_id"], r["node"], r["place"]) for r in rows["first"].to_pylist()]
-    found = find_first_places(rows["piece"].to_pylist(), firsts, rows["copies"].to_pylist())
-    kind = pa.list_(pa.struct({"offset": pa.int64(), "first_id": pa.int64(), "node": pa.int64(), "place": pa.int64()}))
-    windows = pa.array([[dict(zip(("offset", "first_id", "node", "place"), w)) for w in one] for one in found], kind)
-    return pa.table({"anchor": rows["anchor"], "digest": rows["digest"], "windows": windows})
+    first = rows["first"].combine_chunks()
+    firsts = np.column_stack([first.field(name).to_numpy() for name in ("first_id", "node", "place")])
+    piece, offsets, places = find_first_places(rows["piece"].to_pylist(), firsts, rows["copies"].to_numpy())
+    found = pa.StructArray.from_arrays([pa.array(column) for column in (offsets, *places.T)], ["offset", "first_id", "node", "place"])
+    bounds = np.searchsorted(piece, np.arange(rows.num_rows + 1)).astype(np.int32)
+    return pa.table({"anchor": rows["anchor"], "digest": rows["digest"], "windows": pa.ListArray.from_arrays(pa.array(bounds), found)})
 
 
 def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
