@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _to_least(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b").distinct()
+        large = _to_least(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b")
         small = _to_least(large)
         linked = small.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(small.select("a", F.col("low").alias("b")))
         links = stage(linked.where("a != b").distinct())

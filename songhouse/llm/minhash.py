@@ -38,7 +38,6 @@ MIN_SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 4
 SMALL_BUCKET = 16
-CENTRES = 2
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -125,7 +124,7 @@ def similarity(a: bytes, b: bytes) -> float:
 def _similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = [similarity(x.as_py(), y.as_py()) >= MIN_SIMILARITY for x, y in zip(batch.column("x"), batch.column("y"))]
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        yield batch.select(["a", "b", "weight"]).filter(pa.array(keep, pa.bool_()))
 
 
 def text_node(text: str = "text") -> Column:
@@ -134,37 +133,35 @@ def text_node(text: str = "text") -> Column:
 
 
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (`a`, `b`) of nodes that are similar enough."""
+    """The pairs (`a`, `b`, `weight`) of nodes that are similar enough."""
     first = pairs.join(sets.select(F.col("node").alias("a"), F.col("elements").alias("x")), "a")
     both = first.join(sets.select(F.col("node").alias("b"), F.col("elements").alias("y")), "b")
-    return stage(both.select("a", "b", "x", "y").mapInArrow(_similar, "a string, b string"))
+    return stage(both.select("a", "b", "weight", "x", "y").mapInArrow(_similar, "a string, b string, weight bigint"))
+
+
+def _with_centre(rows: DataFrame) -> DataFrame:
+    """Each row of `bucket`, `node`, `weight` that is not its bucket's centre, paired with it."""
+    centres = rows.groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("centre"))
+    pairs = rows.select("bucket", "node").join(centres, "bucket").where("node != centre.node")
+    return pairs.select(F.col("node").alias("a"), F.col("centre.node").alias("b"), F.col("centre.weight").alias("weight"))
 
 
 def link_texts(shared: DataFrame, sets: DataFrame) -> DataFrame:
     """`node`, `component` of linked texts, from `shared` (`bucket`, `node`, `size`) and their `elements`."""
     weights = shared.groupBy("node").agg(F.sum("size").alias("weight"))
-    apart = stage(shared.join(weights, "node").withColumn("component", F.col("node")))
-    links = groups = None
-    for turn in range(CENTRES):
-        centres = apart.groupBy("bucket").agg(F.max_by("node", F.struct("weight", "node")).alias("centre"))
-        pairs = apart.join(centres, "bucket").where("node != centre").select("node", F.col("centre").alias("other"))
-        if turn == 1:  # small buckets are done with all that is left
-            few = apart.where(F.col("size") <= SMALL_BUCKET)
-            others = shared.join(groups, "node", "left").select("bucket", F.col("node").alias("other"), F.coalesce("component", "node").alias("of"))
-            pairs = pairs.unionByName(few.join(others, "bucket").where("component != of").select("node", "other"))
-        pairs = stage(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-        if groups is not None and pairs.isEmpty():
-            break
-        found = _compare(pairs, sets)
-        links = found if links is None else links.unionByName(found)
-        groups = stage(connected_components(links))
-        # Texts that are not in the class of their bucket's centre go on.
-        of_centre = centres.join(groups.select(F.col("node").alias("centre"), F.col("component").alias("of")), "centre", "left")
-        of_centre = of_centre.select("bucket", F.coalesce("of", "centre").alias("of"))
-        placed = apart.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        left = placed.join(of_centre, "bucket").where("component != of").drop("of")
-        apart = stage(left if turn == 0 else left.where(F.col("size") > SMALL_BUCKET))
-    return groups
+    placed = stage(shared.join(weights, "node"))
+    links = _compare(_with_centre(placed).distinct(), sets)
+
+    # A text follows the heaviest centre that it is linked to; texts with one leader are in one class.
+    leaders = links.groupBy(F.col("a").alias("node")).agg(F.max(F.struct("weight", "b"))["b"].alias("leader"))
+    led = stage(placed.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node")))
+    centres = led.groupBy("bucket").agg(F.max(F.struct("weight", "node", "leader")).alias("centre"))
+    apart = led.join(centres, "bucket").where("node != centre.node AND leader != centre.node AND leader != centre.leader").drop("centre")
+    apart = stage(apart)
+    others = led.where(F.col("size") <= SMALL_BUCKET).select("bucket", F.col("node").alias("other"), F.col("leader").alias("of"))
+    few = apart.join(others, "bucket").where("leader != of").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"), F.lit(0).cast("bigint").alias("weight"))
+    more = _with_centre(apart.where(F.col("size") > SMALL_BUCKET))
+    return connected_components(links.unionByName(_compare(few.unionByName(more).distinct(), sets)))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
