@@ -19,6 +19,7 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 import zstandard
@@ -145,7 +146,7 @@ def write_archives(pages: DataFrame) -> DataFrame:
     return with_revisits(pages).mapInArrow(_archives, "archive string, records bigint, content binary")
 
 
-def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _records(batches: Iterable[pa.RecordBatch], bodies: bool) -> Iterator[pa.RecordBatch]:
     def number(name: str | None) -> int | None:
         digits = (name or "").removeprefix("<urn:page:").removesuffix(">")
         return int(digits) if digits else None
@@ -157,7 +158,7 @@ def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for record in read_archive(content):
                 head, body = parse_record(record)
                 digest = head["WARC-Payload-Digest"].removeprefix("sha1:")
-                rows.append((archive, number(head["WARC-Page-ID"]), head.get("WARC-Target-URI"), head["WARC-Type"], int(head["WARC-Payload-Length"]), digest, number(head.get("WARC-Refers-To")), body))
+                rows.append((archive, number(head["WARC-Page-ID"]), head.get("WARC-Target-URI"), head["WARC-Type"], int(head["WARC-Payload-Length"]), digest, number(head.get("WARC-Refers-To")), body if bodies else None))
                 size += len(body)
                 if size >= BYTES_PER_ARCHIVE // 4:
                     yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows)))), RECORDS)
@@ -180,16 +181,16 @@ RECORDS = pa.schema(
 )
 
 
-def read_archives(archives: DataFrame) -> DataFrame:
-    """One row per record of the archives, with its body."""
+def read_archives(archives: DataFrame, bodies: bool = True) -> DataFrame:
+    """One row per record of the archives; `body` is null without `bodies`, which saves sending it on."""
     columns = "archive string, page_id bigint, url string, record_type string, payload_bytes bigint, payload_digest string, refers_to bigint, body binary"
-    return archives.select("archive", "content").mapInArrow(_records, columns)
+    return archives.select("archive", "content").mapInArrow(partial(_records, bodies=bodies), columns)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All `pages` written to archives and read back."""
     archives = stage(write_archives(table(spark, tables_dir, "pages")))
-    return read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return read_archives(archives, bodies=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 # What archived_pages returns for distinct page ids.
