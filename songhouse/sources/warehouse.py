@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -48,9 +49,11 @@ class Warehouse:
         """The warehouse fed by the raw tables in `tables_dir`.
 
         Each source folder gets its own warehouse (named by a hash of the folder path) so that
-        results and progress records of different inputs never mix.
+        results and progress records of different inputs never mix. A URI counts as given, a plain
+        path by the folder it leads to.
         """
-        key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+        source = tables_dir.rstrip("/") if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", tables_dir) else os.path.abspath(tables_dir)
+        key = hashlib.sha1(source.encode()).hexdigest()[:12]
         return cls(spark, f"{warehouse_root(spark)}/songhouse_{key}", f"songhouse_{key}")
 
     # ------------------------------------------------------------ paths and catalog
