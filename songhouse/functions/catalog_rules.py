@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .payload import is_json, quote_numbers
+
 # Album text used when no album title can be found ("no album").
 NO_ALBUM = "暂无专辑"
 
@@ -90,17 +92,24 @@ def album_title(album="album") -> Column:
     return F.when(has_album_title(a), F.regexp_extract(a, _TITLE, 1)).otherwise(F.lit(NO_ALBUM))
 
 
-_ALBUM_ARRAY = T.ArrayType(T.StructType([T.StructField("name", T.StringType())]))
+# The elements of a JSON array as their own JSON texts, so an odd element leaves the others readable.
+_ELEMENTS = T.ArrayType(T.StringType())
+_NAMED = T.StructType([T.StructField("name", T.StringType()), T.StructField("id", T.StringType())])
+
+
+def json_elements(text: Column) -> Column:
+    """JSON texts of the elements of a JSON array, numbers as strings; null for any other text."""
+    return F.when(is_json(text, "ARRAY"), F.from_json(quote_numbers(text), _ELEMENTS))
 
 
 def album_from_json(album="album") -> Column:
     """Alternative rule: `name` of a JSON object, or of a JSON array's first element.
 
     Invalid JSON, `[]` or null give the no-album text; an element without `name` gives null.
-    Spark reads a bare object as a one-element array, which is what this rule wants.
     """
-    first = F.get(F.from_json(_col(album), _ALBUM_ARRAY), 0)
-    return F.when(first.isNull(), F.lit(NO_ALBUM)).otherwise(first["name"])
+    a = _col(album)
+    first = F.when(is_json(a, "OBJECT"), quote_numbers(a)).otherwise(F.get(json_elements(a), 0))
+    return F.when(first.isNull(), F.lit(NO_ALBUM)).otherwise(F.from_json(first, _NAMED)["name"])
 
 
 # ---------------------------------------------------------------- post time
@@ -175,29 +184,25 @@ def post_time_strict(raw="post_time") -> Column:
 
 # ---------------------------------------------------------------- singers
 
-_SINGER_ARRAY = T.ArrayType(
-    T.StructType([T.StructField("name", T.StringType()), T.StructField("id", T.StringType())])
-)
 SINGER_SELECTORS = {"singerName1": ("name", 0), "singerName2": ("name", 1), "singerId1": ("id", 0), "singerId2": ("id", 1)}
 
 
 def singer_array(raw="singer_info", lenient: bool = False) -> Column:
-    """Parsed singer list, or null when the rule rejects the text.
+    """The singers' JSON texts, or null when the rule rejects the text.
 
     Standard rule: the text must be a JSON array. Lenient rule: a bare object counts as one
     singer, and an empty array is a failure.
     """
     t = _col(raw)
-    arr = F.from_json(t, _SINGER_ARRAY)
+    arr = json_elements(t)
     if lenient:
-        return F.when(F.size(arr) > 0, arr)
-    return F.when(java_trim(t).startswith("["), arr)
+        return F.when(is_json(t, "OBJECT"), F.array(quote_numbers(t))).when(F.array_size(arr) > 0, arr)
+    return arr
 
 
 def singer_field(arr: Column, key: str, index: int) -> Column:
     """One singer's name or id: '' when the element is absent, null when the key is."""
-    element = F.get(arr, index)
-    return F.when(arr.isNull(), F.lit(None).cast("string")).when(element.isNull(), F.lit("")).otherwise(element[key])
+    return F.when(F.array_size(arr) <= index, F.lit("")).otherwise(F.from_json(F.get(arr, index), _NAMED)[key])
 
 
 def singer_columns(raw="singer_info", lenient: bool = False, second_from_first: bool = False) -> list[Column]:

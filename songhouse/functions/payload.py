@@ -33,20 +33,28 @@ PAYLOAD_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in P
 
 
 # Text up to the next bare number, skipping strings whole, and that number.
-_BARE_NUMBER = r'\G((?:[^"0-9\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+\-]*)'
+BARE_NUMBER = r'\G((?:[^"0-9\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+\-]*)'
 
 
-def payload_ok(payload: Column | str = "payload") -> Column:
-    """True only for a payload that is exactly one JSON object.
+def quote_numbers(text: Column) -> Column:
+    """JSON text with its bare numbers as strings, which keeps how they are written."""
+    return F.regexp_replace(text, BARE_NUMBER, '$1"$2"')
+
+
+def is_json(text: Column, kind: str) -> Column:
+    """True only for text that is exactly one JSON value of `kind`, `OBJECT` or `ARRAY`.
 
     The text must be valid both as the only element of an array and as the value of a key, so
-    text before or after the object, or a second value, makes it invalid.
+    text before or after the value, or a second value, makes it invalid.
     """
-    c = F.col(payload) if isinstance(payload, str) else payload
-    listed = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
-    keyed = F.try_parse_json(F.concat(F.lit('{"x":'), c, F.lit("}")))
-    ok = keyed.isNotNull() & F.schema_of_variant(listed).startswith("ARRAY<OBJECT")
-    return F.coalesce(ok & F.try_variant_get(listed, "$[1]", "string").isNull(), F.lit(False))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    keyed = F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}")))
+    return F.coalesce(keyed.isNotNull() & F.schema_of_variant(listed).startswith(f"ARRAY<{kind}<"), F.lit(False))
+
+
+def payload_ok(payload: Column | str = "payload") -> Column:
+    """True only for a payload that is exactly one JSON object."""
+    return is_json(F.col(payload) if isinstance(payload, str) else payload, "OBJECT")
 
 
 def with_play_fields(df: DataFrame, payload_col: str = "payload", keep: list[str] | None = None) -> DataFrame:
@@ -55,7 +63,7 @@ def with_play_fields(df: DataFrame, payload_col: str = "payload", keep: list[str
     parsed = df.select(
         *keep,
         payload_ok(payload_col).alias("payload_ok"),
-        F.from_json(F.regexp_replace(payload_col, _BARE_NUMBER, '$1"$2"'), PAYLOAD_SCHEMA).alias("_play"),
+        F.from_json(quote_numbers(F.col(payload_col)), PAYLOAD_SCHEMA).alias("_play"),
     )
     ok = F.col("payload_ok")
     return parsed.select(*keep, "payload_ok", *[F.when(ok, F.col("_play")[name]).alias(name) for name in PLAY_FIELDS])

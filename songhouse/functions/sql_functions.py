@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 
 from . import catalog_rules as R
 from .heat import HEAT_SQL_BODY
+from .payload import BARE_NUMBER
 
 _TRIM = r"regexp_replace({x}, r'^[\x00-\x20]+|[\x00-\x20]+\z', '')"
 _TITLE = r"r'(?s)《(.*?)》'"
@@ -54,14 +55,15 @@ POST_TIME_SQL = (
 )
 
 _SINGERS = (
-    "CASE WHEN startswith(" + _TRIM.format(x="singer_info") + ", '[') "
-    "THEN from_json(singer_info, 'array<struct<name:string,id:string>>') END"
+    "CASE WHEN try_parse_json(concat('{\"x\":', singer_info, '}')) IS NOT NULL "
+    "AND startswith(schema_of_variant(try_parse_json(concat('[', singer_info, ']'))), 'ARRAY<ARRAY<') "
+    f"THEN from_json(regexp_replace(singer_info, r'{BARE_NUMBER}', '$1\"$2\"'), 'array<string>') END"
 )
 
 
 def _singer_sql(key: str, index: int) -> str:
-    el = f"get({_SINGERS}, {index})"
-    return f"CASE WHEN {_SINGERS} IS NULL THEN CAST(NULL AS STRING) WHEN {el} IS NULL THEN '' ELSE {el}.{key} END"
+    singer = f"from_json(get({_SINGERS}, {index}), 'name string, id string')"
+    return f"CASE WHEN array_size({_SINGERS}) <= {index} THEN '' ELSE {singer}.{key} END"
 
 
 SINGER_FIELD_SQL = (

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import catalog_rules as R
+from ..functions.payload import is_json
 from ..schemas import SONG_SOURCE_COLUMNS, SONGS_COLUMNS
 
 _TEXT_COLUMNS = ["prdct", "lang", "video_format", "pinyin_fst", "pinyin", "ori_singer", "lyricist", "composer"]
@@ -85,7 +86,7 @@ def _bad_value(name: str):
     if name == "post_time":
         return R.post_time(c) == ""
     if name == "singer_info":
-        return R.singer_array(c).isNull()
+        return ~is_json(c, "ARRAY")
     if name == "prdct_type":
         return R.product_types_bad(c)
     return ~R.is_int_text(c)

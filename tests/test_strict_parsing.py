@@ -6,8 +6,9 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from songhouse.functions.catalog_rules import post_time
+from songhouse.functions.catalog_rules import NO_ALBUM, album_from_json, post_time, singer_columns
 from songhouse.functions.payload import with_play_fields
+from songhouse.functions.sql_functions import register_sql_functions
 from songhouse.operators import logs
 
 
@@ -30,6 +31,22 @@ def test_payloads_must_be_one_valid_object(spark):
     assert rows == {i: c[1:] for i, c in enumerate(cases)}
 
 
+def test_odd_elements_leave_other_singers_readable(spark):
+    # Made-up singer and album texts, some deliberately broken.
+    cases = [
+        ('[{"name":"a","id":1.50},{"name":"b"},7]', ("a", "b", "1.50", None), "a"),
+        ('[3,{"name":"b","id":"2"}]', (None, "b", None, "2"), None),
+        ('[{"name":"a"}] junk', (None,) * 4, NO_ALBUM),
+        ('[{"name":"a"}],[1]', (None,) * 4, NO_ALBUM),
+        (' [{"name":"a","id":"1","more":{"x":[1]}}]', ("a", "", "1", ""), "a"),
+    ]
+    df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "i int, t string")
+    register_sql_functions(spark)
+    by_sql = [F.expr(f"singer_field(t, '{s}')") for s in ("singerName1", "singerName2", "singerId1", "singerId2")]
+    for row in df.select("i", *singer_columns("t"), album_from_json("t"), *by_sql).collect():
+        assert row[1:] == (*cases[row.i][1], cases[row.i][2], *cases[row.i][1])
+
+
 def test_epochs_of_any_size_keep_their_lag(spark):
     lines = [("19700103", f"{e}&m&T&{{}}&1&2") for e in ("0", "57600", "1760000000000", "999999999999999999")]
     found = logs.late_log_lines(spark.createDataFrame(lines, "archive_dt string, line string")).collect()
