@@ -1,27 +1,18 @@
 """Numbering rows 1..n within groups by a total order, at any group size.
 
-A window partitioned by the group puts each whole group in one task. That is fine for small
-groups, and it is what runs when the largest group is at most `max_rows_per_task` rows. The
-group sizes are measured on the staged input (checkpointed to the session's checkpoint
-folder, which also cuts its lineage so it is computed once).
-
-Larger groups are numbered in parallel: the input is range-partitioned on (group, order) and
-sorted within partitions, so each partition holds a contiguous slice of the order; every row
-gets its partition and position from `monotonically_increasing_id`; the rows per (partition,
-group) are counted — a table of at most partitions × groups rows, broadcast back — and a row's
-number is the count of its group's rows in earlier partitions plus its position in its own.
-The indexed rows are checkpointed before counting, so both passes see the same partitioning.
+The input is range-partitioned on (group, order) and sorted within partitions, so each partition
+holds a contiguous slice of the order and no group has to fit into one task. Every row gets its
+partition and position from `monotonically_increasing_id`; the rows per (partition, group) are
+counted, and a row's number is the count of its group's rows in earlier partitions plus its
+position in its own. The indexed rows are checkpointed before counting, so both passes see the
+same partitioning.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest group numbered by a single window task.
-MAX_ROWS_PER_TASK = 2_000_000
 _POSITION_BITS = 33
 
 
@@ -39,33 +30,19 @@ def ensure_checkpoint_dir(df: DataFrame) -> None:
     sc.setCheckpointDir(target)
 
 
-def number_rows(
-    df: DataFrame,
-    group_col: str | list[str],
-    order: list[Column],
-    out_col: str,
-    max_rows_per_task: int = MAX_ROWS_PER_TASK,
-    stage: bool = True,
-) -> DataFrame:
+def number_rows(df: DataFrame, group_col: str | list[str], order: list[Column], out_col: str, stage: bool = True) -> DataFrame:
     """Adds `out_col` (bigint): 1..n within each `group_col` value in the given total order.
 
     `order` must be a total order within a group (end it with a unique key), so the numbers
-    are repeatable. `stage=False` skips the checkpoint of the input, for input that is a cheap
-    projection of stored data and can be read twice.
+    are repeatable. The ranges are chosen from a sample of the input, which reads it once more:
+    `stage=False` skips the checkpoint of the input, for input that is a cheap projection of
+    stored data and can be read twice.
     """
     groups = [group_col] if isinstance(group_col, str) else list(group_col)
     ensure_checkpoint_dir(df)
     staged = df.checkpoint(eager=True) if stage else df
-    sizes = staged.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
-    stats = sizes.agg(F.max("n").alias("largest"), F.sum("n").alias("total")).first()
-    largest, total = stats["largest"] or 0, stats["total"] or 0
-    if largest <= max_rows_per_task:
-        w = Window.partitionBy(*groups).orderBy(*order)
-        return staged.withColumn(out_col, F.row_number().over(w).cast("bigint"))
-
-    parts = max(2, math.ceil(total / max_rows_per_task))
     group = [F.col(g) for g in groups]
-    ordered = staged.repartitionByRange(parts, *group, *order).sortWithinPartitions(*group, *order)
+    ordered = staged.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
     indexed = ordered.withColumn("_row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_row_id"), _POSITION_BITS)
     pos = F.col("_row_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
@@ -76,6 +53,6 @@ def number_rows(
         F.col("_part").alias("_o_part"), *[F.col(g).alias(f"_o_{i}") for i, g in enumerate(groups)], "_first", "_before"
     )
     keys = [F.col("_part") == F.col("_o_part")] + [F.col(g).eqNullSafe(F.col(f"_o_{i}")) for i, g in enumerate(groups)]
-    numbered = located.join(F.broadcast(offsets), keys, "inner").drop("_o_part", *[f"_o_{i}" for i in range(len(groups))])
+    numbered = located.join(offsets, keys).drop("_o_part", *[f"_o_{i}" for i in range(len(groups))])
     number = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
     return numbered.withColumn(out_col, number).drop("_row_id", "_part", "_pos", "_first", "_before")

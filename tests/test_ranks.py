@@ -1,36 +1,29 @@
-"""Row numbering is the same through the single-task window and the parallel range path."""
+"""Parallel row numbering gives the numbers of a window."""
 
 import random
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from songhouse.operators.ranks import number_rows
 
 
-def test_parallel_numbering_equals_window(spark):
-    rng = random.Random(7)
-    rows = [(g, float(rng.randint(0, 20)), f"k{i:05d}") for i in range(3000) for g in [rng.choice(["1", "7", "30"])]]
-    rows += [("30", 0.0, f"z{i:04d}") for i in range(500)]
-    df = spark.createDataFrame(rows, "period string, rsi double, nbr string")
-    order = [F.col("rsi").desc(), F.col("nbr").asc()]
-    small = number_rows(df, "period", order, "r").collect()
-    forced = number_rows(df, "period", order, "r", max_rows_per_task=300).collect()
-    key = lambda r: (r.period, r.nbr)
-    assert sorted(map(tuple, small), key=str) == sorted(map(tuple, forced), key=str)
-    by_period = {}
-    for r in forced:
-        by_period.setdefault(r.period, []).append(r)
-    for rs in by_period.values():
-        rs.sort(key=lambda r: r.r)
-        assert [r.r for r in rs] == list(range(1, len(rs) + 1))
-        assert all((a.rsi, b.nbr) >= (b.rsi, a.nbr) for a, b in zip(rs, rs[1:]))
-
-
-def test_parallel_numbering_with_two_keys_and_null_groups(spark):
+@pytest.mark.parametrize("groups", [["period"], ["region", "period"]])
+def test_numbering_equals_window(spark, groups):
     rng = random.Random(3)
     rows = [(rng.choice(["a", "b", None]), rng.choice(["1", "7"]), float(rng.randint(0, 5)), f"k{i:05d}") for i in range(2000)]
     df = spark.createDataFrame(rows, "region string, period string, rsi double, nbr string")
     order = [F.col("rsi").desc(), F.col("nbr").asc()]
-    small = number_rows(df, ["region", "period"], order, "r").collect()
-    forced = number_rows(df, ["region", "period"], order, "r", max_rows_per_task=150).collect()
-    assert sorted(map(tuple, small), key=str) == sorted(map(tuple, forced), key=str)
+    # Without coalescing, the groups are spread over several partitions.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = number_rows(df, groups, order, "r").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    wanted = df.withColumn("r", F.row_number().over(Window.partitionBy(*groups).orderBy(*order))).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(map(tuple, wanted), key=str)
+
+
+def test_numbering_of_no_rows(spark):
+    assert number_rows(spark.createDataFrame([], "g string, k string"), "g", [F.col("k")], "r").count() == 0
