@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import logs
 from ..sources.tables import read_table
 from ..sources.warehouse import Warehouse
+from .ingest import store_quarantine
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,31 +39,13 @@ def parse_play_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.parse_play_payloads(_lines(spark, tables_dir))
 
 
-QUARANTINE_SCHEMA = "archive_dt string, line string, reason string"
-
-
-def store_quarantine(spark: SparkSession, warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Stores the unusable lines of `lines` per archive day, replacing the days it holds.
-
-    Written in one job with dynamic partition overwrite: only the archive days present in
-    the batch are replaced, and each is replaced whole.
-    """
-    bad = logs.quarantine_log_lines(lines)
-    (
-        bad.withColumnRenamed("archive_dt", "data_dt")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("data_dt")
-        .parquet(warehouse.path("quarantine"))
-    )
-    return bad
-
-
 def quarantine_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores every unusable line with its reason per archive day and returns the stored rows."""
     wh = Warehouse.for_sources(spark, tables_dir)
-    store_quarantine(spark, wh, _lines(spark, tables_dir))
-    stored = wh.read("quarantine", "line string, reason string, data_dt string")
+    lines = _lines(spark, tables_dir)
+    days = [row[0] for row in lines.select("archive_dt").distinct().collect()]
+    store_quarantine(wh, lines, days)
+    stored = wh.read_runs("quarantine", "line string, reason string, data_dt string", days)
     return stored.select(stored["data_dt"].alias("archive_dt"), "line", "reason")
 
 

@@ -5,6 +5,10 @@ its own folder (`<table>/data_dt=<day>`), so a re-run of one day never touches a
 empty result clears the day. Each table is also registered as an external table in the session
 catalog, with its partitions added, so SQL users see what the jobs wrote.
 
+Tables fed by the client log are kept in runs instead: every run writes a folder of its own and
+then records the days it holds, and readers take each day from its newest run. So jobs may run side
+by side, and a result that is still being read stays whole when its day is written again.
+
 The root comes from the session: `songhouse.warehouse.dir` when set, else Spark's own
 `spark.sql.warehouse.dir`, both of which name shared storage on a cluster.
 """
@@ -14,12 +18,15 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WAREHOUSE_CONF = "songhouse.warehouse.dir"
+_RUNS_SCHEMA = "day string, run string, written_at bigint"
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -117,6 +124,48 @@ class Warehouse:
         """Adds to the catalog every partition folder written by path."""
         self.spark.catalog.recoverPartitions(f"{self.database}.{table}")
 
+    # ------------------------------------------------------------ runs
+
+    def write_run(self, df: DataFrame, table: str, days: list[str], folders: tuple[str, ...] = ()) -> None:
+        """Replaces `days` of `table` with `df` (by `data_dt`); days without rows become empty.
+
+        `folders` names further columns that get folders of their own below the day's.
+        """
+        if not days:
+            return
+        run = uuid.uuid4().hex
+        df.write.partitionBy("data_dt", *folders).parquet(f"{self.path(table)}/run={run}")
+        held = self.spark.createDataFrame([(day, run, time.time_ns()) for day in days], _RUNS_SCHEMA)
+        held.coalesce(1).write.parquet(f"{self.root}/_runs/{table}/{run}")
+
+        if not folders:
+            self._ensure_table(table, ddl(df.drop("data_dt").schema), True)
+            parts = [f"PARTITION (data_dt='{day}')" for day in days]
+            places = [f"{part} LOCATION '{self.path(table)}/run={run}/data_dt={day}'" for part, day in zip(parts, days)]
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {', '.join(parts)}")
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD {' '.join(places)}")
+
+    def newest_runs(self, table: str) -> dict[str, str]:
+        """The newest run of each day of `table`."""
+        try:
+            runs = self.spark.read.schema(_RUNS_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{self.root}/_runs/{table}")
+            return dict(runs.groupBy("day").agg(F.max_by("run", F.struct("written_at", "run"))).collect())
+        except AnalysisException:
+            return {}
+
+    def read_runs(self, table: str, schema: str, days: list[str] | None = None) -> DataFrame:
+        """The newest rows of `days` (all days by default); `schema` must include `data_dt string`.
+
+        Days and runs are folders, so only the files of the days asked for are read.
+        """
+        runs = {day: run for day, run in self.newest_runs(table).items() if days is None or day in days}
+        if not runs:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema + ", run string").option("basePath", self.path(table))
+        stored = reader.parquet(*[f"{self.path(table)}/run={run}" for run in sorted(set(runs.values()))])
+        held = F.concat_ws("/", "run", "data_dt").isin([f"{run}/{day}" for day, run in runs.items()])
+        return stored.where(held).drop("run")
+
     # ------------------------------------------------------------ reads
 
     def read(self, table: str, schema: str) -> DataFrame:
