@@ -11,9 +11,9 @@ Signatures are cut into bands. Texts that share a band are candidates; candidate
 their full sets of word runs and linked at a similarity of at least 0.8, and linked texts form one
 class. In a bucket all texts are first compared with its centre, the text that shares most buckets
 with others, which for a family of edited copies is most often their common source. Texts that this
-leaves outside the centre's class are compared with every text of another class if the bucket is
-small, and with a second centre if it is large. So a large group of copies never makes
-all its pairs.
+leaves outside the centre's class are compared with every text of another class. Small buckets write
+these pairs out. Large ones are cut into blocks, and each pair of blocks is compared in one call, which
+only returns the links that join two classes. So a large group of copies never makes all its pairs.
 
 Defined results: equal texts are always one class, also null and empty ones, which count as equal;
 texts of one to four words are a single run; null ids never lead a class unless all are null;
@@ -38,6 +38,8 @@ MIN_SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 4
 SMALL_BUCKET = 16
+BLOCK = 512
+BLOCK_BYTES = 8 << 20
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -146,6 +148,59 @@ def _with_centre(rows: DataFrame) -> DataFrame:
     return pairs.select(F.col("node").alias("a"), F.col("centre.node").alias("b"), F.col("centre.weight").alias("weight"))
 
 
+def join_classes(elements: list[bytes], classes: np.ndarray, sides: np.ndarray) -> list[tuple[int, int]]:
+    """Links between similar texts of different classes, as few as join all classes that have one.
+
+    `sides` is 0 or 1; if both occur, only texts from different sides are compared.
+    """
+    sets = [np.frombuffer(x, "<u4") for x in elements]
+    sizes = np.array([len(x) for x in sets])
+    ends = np.cumsum(sizes)
+    of = np.repeat(np.arange(len(sets)), sizes)
+    _, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    _, classes, members = np.unique(classes, return_inverse=True, return_counts=True)
+    both = sides.any() and not sides.all()
+    # Every pair of two classes has a text outside the largest class.
+    asked = np.flatnonzero(classes != members.argmax())
+    waiting = np.ones(len(sets), bool)
+    held = np.zeros(len(numbers), bool)
+    links = []
+    for i in asked.tolist():
+        waiting[i] = False
+        others = waiting & (classes != classes[i])
+        if both:
+            others &= sides != sides[i]
+        if not others.any():
+            continue
+        own = numbers[ends[i] - sizes[i] : ends[i]]
+        held[own] = True
+        shared = np.bincount(of[held[numbers]], minlength=len(sets))
+        held[own] = False
+        near = np.flatnonzero(others & (shared / (sizes + sizes[i] - shared) >= MIN_SIMILARITY))
+        joined, one = np.unique(classes[near], return_index=True)
+        links += [(i, j) for j in near[one].tolist()]
+        classes[np.isin(classes, joined)] = classes[i]
+    return links
+
+
+def _joined(rows: pa.Table) -> pa.Table:
+    links = join_classes(rows["elements"].to_pylist(), rows["leader"].to_numpy(), rows["side"].to_numpy())
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": rows["node"].take(pa.array(a)), "b": rows["node"].take(pa.array(b))})
+
+
+def _compare_blocks(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (`a`, `b`) that join the classes within each bucket of `bucket`, `node`, `leader`, `apart`."""
+    lengths = sets.select("node", F.octet_length("elements").alias("bytes"))
+    sizes = rows.join(lengths, "node").groupBy("bucket").agg(F.count(F.lit(1)).alias("rows"), F.sum("bytes").alias("bytes"), F.max("apart").alias("open"))
+    blocks = F.ceil(F.greatest(F.col("rows") / BLOCK, F.col("bytes") / BLOCK_BYTES)).cast("int")
+    blocked = rows.join(sizes.where("open").select("bucket", blocks.alias("blocks")), "bucket")
+    blocked = blocked.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    pairs = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    pairs = pairs.select("bucket", "node", "leader", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), (F.col("block") > F.col("other")).cast("int").alias("side"))
+    return pairs.join(sets, "node").groupBy("bucket", "low", "high").applyInArrow(_joined, "a string, b string")
+
+
 def link_texts(shared: DataFrame, sets: DataFrame) -> DataFrame:
     """`node`, `component` of linked texts, from `shared` (`bucket`, `node`, `size`) and their `elements`."""
     weights = shared.groupBy("node").agg(F.sum("size").alias("weight"))
@@ -156,12 +211,14 @@ def link_texts(shared: DataFrame, sets: DataFrame) -> DataFrame:
     leaders = links.groupBy(F.col("a").alias("node")).agg(F.max(F.struct("weight", "b"))["b"].alias("leader"))
     led = stage(placed.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node")))
     centres = led.groupBy("bucket").agg(F.max(F.struct("weight", "node", "leader")).alias("centre"))
-    apart = led.join(centres, "bucket").where("node != centre.node AND leader != centre.node AND leader != centre.leader").drop("centre")
-    apart = stage(apart)
-    others = led.where(F.col("size") <= SMALL_BUCKET).select("bucket", F.col("node").alias("other"), F.col("leader").alias("of"))
-    few = apart.join(others, "bucket").where("leader != of").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"), F.lit(0).cast("bigint").alias("weight"))
-    more = _with_centre(apart.where(F.col("size") > SMALL_BUCKET))
-    return connected_components(links.unionByName(_compare(few.unionByName(more).distinct(), sets)))
+    apart = F.expr("node != centre.node AND leader != centre.node AND leader != centre.leader")
+    met = led.join(centres, "bucket").withColumn("apart", apart)
+    met = stage(met.select("bucket", "node", "size", "apart", F.when(F.col("apart"), F.col("leader")).otherwise(F.col("centre.node")).alias("leader")))
+    small = met.where(F.col("size") <= SMALL_BUCKET)
+    others = small.select("bucket", F.col("node").alias("other"), F.col("leader").alias("of"))
+    few = small.where("apart").join(others, "bucket").where("leader != of").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"), F.lit(0).cast("bigint").alias("weight"))
+    near = links.unionByName(_compare(few.distinct(), sets)).select("a", "b")
+    return connected_components(near.unionByName(_compare_blocks(met.where(F.col("size") > SMALL_BUCKET), sets)))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -60,6 +60,19 @@ def test_near_copies_match_brute_force(odd_docs, odd_documents, no_docs):
     assert minhash.near_duplicates(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("block", [512, 8])
+def test_every_family_in_a_large_bucket_is_linked(spark, monkeypatch, block):
+    monkeypatch.setattr(minhash, "BLOCK", block)
+    template = np.arange(70)
+    sets = []
+    for text in range(36):  # pairs share 90 of 110 elements, other texts 70 of 130
+        own = [*range(1000 + text // 2 * 20, 1020 + text // 2 * 20), *range(5000 + text * 10, 5010 + text * 10)]
+        sets.append((f"t{text:02}", np.append(template, own).astype("<u4").tobytes()))
+    shared = spark.createDataFrame([(1, node, len(sets)) for node, _ in sets], "bucket bigint, node string, size bigint")
+    found = minhash.link_texts(shared, spark.createDataFrame(sets, "node string, elements binary")).collect()
+    assert {r.node: r.component for r in found} == {f"t{i + 1:02}": f"t{i:02}" for i in range(0, 36, 2)}
+
+
 def test_signatures_estimate_weighted_similarity():
     shared, own = np.arange(1, 601, dtype=np.uint64), np.arange(1000, 1400, dtype=np.uint64)
     elements = minhash.mix(np.concatenate([shared, own[:200], shared, own[200:]]))
