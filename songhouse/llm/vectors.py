@@ -106,6 +106,8 @@ def compare_block(ids: np.ndarray, units: np.ndarray, copies: np.ndarray, codes:
     left, right = np.nonzero(np.triu(near))
     for at in range(0, len(left), _PAIRS_AT_ONCE):
         a, b = left[at : at + _PAIRS_AT_ONCE], right[at : at + _PAIRS_AT_ONCE]
+        # The first shared bucket depends on which vector is asked; in every bucket that is the one with the lesser id.
+        a, b = np.where(ids[a] < ids[b], a, b), np.where(ids[a] < ids[b], b, a)
         first = _first_shared(codes[a], codes[b])
         new = (first // 2 == table_no) & (codes[a].reshape(len(a), -1)[np.arange(len(a)), first] == code)
         links += np.bincount(a[new], copies[b[new]], n).astype(np.int64) + np.bincount(b[new], copies[a[new]], n).astype(np.int64)

@@ -117,6 +117,16 @@ def test_near_vectors_match_brute_force(spark):
     assert all(r.component_id == r.vec_id for r in found if not r.n_links)
 
 
+@pytest.mark.parametrize("order", [[0, 1], [1, 0]])
+def test_crossed_vectors_are_linked_in_one_bucket(order):
+    ids, units, copies = np.array([4, 9])[order], np.ones((2, 1)), np.ones(2, np.int64)
+    codes = np.array([[[1, 2]], [[2, 1]]])[order]
+    counts = vectors.compare_block(ids, units, copies, codes, 0, 1, np.zeros(2, int), 0.98)[0]
+    turned = (ids[::-1], units, copies, codes[::-1])
+    again = vectors.compare_block(*turned, 0, 2, np.zeros(2, int), 0.98)[0]
+    assert (counts + again[::-1]).tolist() == [1, 1]
+
+
 @pytest.mark.parametrize("links,expected", [([(1, 2), (3, 2), (3, 9), (7, 8)], {2: 1, 3: 1, 9: 1, 8: 7}), ([(i, i + 1) for i in range(40)], {i: 0 for i in range(1, 41)})])
 def test_components(spark, links, expected):
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
