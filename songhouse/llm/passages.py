@@ -8,7 +8,8 @@ once cannot lie in a repeated window, so only the surroundings of recurring anch
 are looked at further. Equal pieces are reduced to one with its first place. The pieces of a group
 of anchors are compiled into an Aho-Corasick automaton over words that holds every window which may
 recur, and all pieces are streamed through it, which finds each exact occurrence and the first place
-of each window. The documents are stored once in buckets by row, so that joining them with their
+of each window. The pieces of an anchor that has too many for one automaton are cut into their windows,
+which are dealt out by their words, so that equal windows still meet. The documents are stored once in buckets by row, so that joining them with their
 anchors, and later with the places to remove, does not shuffle their texts.
 
 Defined results: null texts have no words; rows without an id come after all others, and rows that
@@ -126,10 +127,47 @@ def find_first_places(pieces: list[bytes], firsts: np.ndarray, copies: np.ndarra
     return piece, offsets, places[least[window]]
 
 
+def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        of, shifts, windows = [], [], []
+        for row, piece in enumerate(batch.column("piece").to_pylist()):
+            words = piece.split(b" ")
+            for shift in range(len(words) - WINDOW + 1):
+                of.append(row)
+                shifts.append(shift)
+                windows.append(b" ".join(words[shift : shift + WINDOW]))
+        kept = [batch.column(name).take(pa.array(of, pa.int64())) for name in ("anchor", "digest", "first", "copies")]
+        yield pa.RecordBatch.from_arrays([*kept, pa.array(windows, pa.binary()), pa.array(shifts, pa.int64())], names=["anchor", "digest", "first", "copies", "piece", "shift"])
+
+
+def deal_pieces(distinct: DataFrame) -> DataFrame:
+    """The distinct pieces (`anchor`, `digest`, `piece`, `first`, `copies`) with their `automaton`.
+
+    Pieces of an anchor with more than `PIECES_PER_AUTOMATON` become one row per window, which starts
+    `shift` words into its piece.
+    """
+    counts = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > PIECES_PER_AUTOMATON)
+    common = stage(counts)
+    many = common.agg(F.sum("n")).first()[0] or 0
+    automata = max(1, (distinct.count() + many * (WINDOW - ANCHOR)) // PIECES_PER_AUTOMATON)
+    # At most one row per PIECES_PER_AUTOMATON pieces.
+    anchors = F.broadcast(common.select("anchor"))
+    columns = ["anchor", "digest", "first", "copies", "piece", "shift"]
+    whole = distinct.join(anchors, "anchor", "left_anti").withColumn("shift", F.lit(0).cast("bigint")).select(*columns)
+    whole = whole.withColumn("automaton", F.pmod(F.xxhash64("anchor"), F.lit(automata)))
+    if not many:
+        return whole
+    place = "struct<first_id: bigint, node: bigint, place: bigint>"
+    cut = distinct.join(anchors, "anchor", "left_semi").mapInArrow(_windows, f"anchor bigint, digest string, first {place}, copies bigint, piece binary, shift bigint")
+    cut = cut.withColumn("first", F.col("first").withField("place", F.col("first.place") + F.col("shift")))
+    return whole.unionByName(cut.withColumn("automaton", F.pmod(F.xxhash64("piece"), F.lit(automata))))
+
+
 def _first_places(rows: pa.Table) -> pa.Table:
     first = rows["first"].combine_chunks()
     firsts = np.column_stack([first.field(name).to_numpy() for name in ("first_id", "node", "place")])
     piece, offsets, places = find_first_places(rows["piece"].to_pylist(), firsts, rows["copies"].to_numpy())
+    offsets = offsets + rows["shift"].to_numpy()[piece]
     found = pa.StructArray.from_arrays([pa.array(column) for column in (offsets, *places.T)], ["offset", "first_id", "node", "place"])
     bounds = np.searchsorted(piece, np.arange(rows.num_rows + 1)).astype(np.int32)
     return pa.table({"anchor": rows["anchor"], "digest": rows["digest"], "windows": pa.ListArray.from_arrays(pa.array(bounds), found)})
@@ -176,9 +214,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     pieces = pieces.withColumn("digest", F.md5("piece"))
     place = F.struct("first_id", "node", "place")
     distinct = pieces.groupBy("anchor", "digest", "piece").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
-    distinct = stage(distinct)
-    automata = max(1, distinct.count() // PIECES_PER_AUTOMATON)
-    dealt = distinct.withColumn("automaton", F.pmod(F.xxhash64("anchor"), F.lit(automata)))
+    dealt = deal_pieces(stage(distinct))
     window = "struct<offset: bigint, first_id: bigint, node: bigint, place: bigint>"
     firsts = stage(dealt.groupBy("automaton").applyInArrow(_first_places, f"anchor bigint, digest string, windows array<{window}>").where(F.size("windows") > 0))
 

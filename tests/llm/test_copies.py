@@ -101,6 +101,27 @@ def test_repeated_passages_match_brute_force(odd_docs, odd_documents, no_docs):
     assert passages.remove_repeated_passages(no_docs).count() == 0
 
 
+def test_passages_around_a_common_phrase_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(passages, "PIECES_PER_AUTOMATON", 10)
+    phrase = [f"p{i}" for i in range(12)]
+    rows = []
+    for i in range(60):  # every third text has the words after the phrase in common with the text before
+        after = [f"z{i - (i % 3 == 1)}_{k}" for k in range(14)]
+        rows.append((i, " ".join([f"a{i}_{k}" for k in range(15)] + phrase + after), "s"))
+    found = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert sorted(map(tuple, found), key=repr) == brute_passages(rows)
+    assert sum(r.n_removed > 0 for r in found) == 20
+
+
+def test_pieces_of_one_anchor_are_dealt_to_many_automata(spark, monkeypatch):
+    monkeypatch.setattr(passages, "PIECES_PER_AUTOMATON", 50)
+    pieces = [(7, str(i), " ".join([f"w{i}", *"abcdefghijklmnopqrs", f"v{i // 2}"]).encode(), (i, i, 0), 1) for i in range(1000)]
+    schema = "anchor bigint, digest string, piece binary, first struct<first_id: bigint, node: bigint, place: bigint>, copies bigint"
+    dealt = passages.deal_pieces(spark.createDataFrame(pieces, schema)).collect()
+    assert len(dealt) == 2000 and max(Counter(r.automaton for r in dealt).values()) < 50
+    assert len({(r.piece, r.automaton) for r in dealt}) == len({r.piece for r in dealt}) == 1500
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(6, 16))
