@@ -64,9 +64,6 @@ def epoch_day(epoch: Column) -> Column:
     return F.floor((epoch - F.pmod(epoch, F.lit(86400))) / F.lit(86400).cast("decimal(5,0)")).cast("bigint") + F.floor(past / 86400)
 
 
-LOCAL_OFFSET = "+08:00"
-
-
 def local_time_text(epoch: Column, pattern: str) -> Column:
     """Formats epoch seconds as local time at UTC+8 with a datetime pattern.
 
@@ -75,8 +72,3 @@ def local_time_text(epoch: Column, pattern: str) -> Column:
     """
     local = F.timestamp_add("SECOND", epoch + F.lit(8 * 3600), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return F.date_format(local, pattern)
-
-
-def local_day(epoch: Column) -> Column:
-    """Calendar day (DATE) of epoch seconds at UTC+8."""
-    return F.to_date(local_time_text(epoch, "yyyy-MM-dd"))

@@ -41,15 +41,20 @@ def quote_numbers(text: Column) -> Column:
     return F.regexp_replace(text, BARE_NUMBER, '$1"$2"')
 
 
+# A single quote outside strings, where the JSON functions take it for a string's start.
+LOOSE_QUOTE = r'^(?:[^"\x27]++|"[^"\\]*+(?:\\[\s\S][^"\\]*+)*+")*+\x27'
+
+
 def is_json(text: Column, kind: str) -> Column:
     """True only for text that is exactly one JSON value of `kind`, `OBJECT` or `ARRAY`.
 
     The text must be valid both as the only element of an array and as the value of a key, so
-    text before or after the value, or a second value, makes it invalid.
+    text before or after the value, or a second value, makes it invalid. Objects may repeat a key.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    keyed = F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}")))
-    return F.coalesce(keyed.isNotNull() & F.schema_of_variant(listed).startswith(f"ARRAY<{kind}<"), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    keyed = F.size(F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}")))) == 1
+    own = F.json_object_keys(text) if kind == "OBJECT" else F.json_array_length(text)
+    return F.coalesce(own.isNotNull() & alone & keyed & ~(text.contains("'") & text.rlike(LOOSE_QUOTE)), F.lit(False))
 
 
 def payload_ok(payload: Column | str = "payload") -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from . import catalog_rules as R
 from .heat import HEAT_SQL_BODY
-from .payload import BARE_NUMBER
+from .payload import BARE_NUMBER, LOOSE_QUOTE
 
 _TRIM = r"regexp_replace({x}, r'^[\x00-\x20]+|[\x00-\x20]+\z', '')"
 _TITLE = r"r'(?s)《(.*?)》'"
@@ -55,8 +55,9 @@ POST_TIME_SQL = (
 )
 
 _SINGERS = (
-    "CASE WHEN try_parse_json(concat('{\"x\":', singer_info, '}')) IS NOT NULL "
-    "AND startswith(schema_of_variant(try_parse_json(concat('[', singer_info, ']'))), 'ARRAY<ARRAY<') "
+    "CASE WHEN json_array_length(singer_info) IS NOT NULL AND json_array_length(concat('[', singer_info, ']')) = 1 "
+    "AND size(json_object_keys(concat('{\"x\":', singer_info, '}'))) = 1 "
+    f"AND NOT (contains(singer_info, '\\'') AND singer_info RLIKE r'{LOOSE_QUOTE}') "
     f"THEN from_json(regexp_replace(singer_info, r'{BARE_NUMBER}', '$1\"$2\"'), 'array<string>') END"
 )
 

@@ -235,3 +235,18 @@ def silent_active_machines(plays: DataFrame, admin: DataFrame, day: str) -> Data
     return joined.where(F.col("last_dt").isNull() | (F.col("last_dt") < quiet_from)).select(
         "mid", F.col("last_dt").alias("last_play_dt")
     )
+
+
+def user_retention(plays: DataFrame) -> DataFrame:
+    """Users by the day they first sang and by how many days later they sang again; 0 is the first day.
+
+    Null and anonymous (`0`) users are left out, as are plays without a readable day.
+    """
+    known = plays.where("uid IS NOT NULL AND uid != '0'").select("uid", to_day_date("data_dt").alias("day"))
+    days = known.where("day IS NOT NULL").distinct()
+    since = days.withColumn("first", F.min("day").over(Window.partitionBy("uid")))
+    return (
+        since.groupBy("first", F.date_diff("day", "first").alias("days_later"))
+        .agg(F.count(F.lit(1)).alias("users"))
+        .select(day_text(F.col("first")).alias("first_dt"), "days_later", "users")
+    )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.days import shift_day
+from ..operators import co_singing, orphans
 from ..operators import plays as ops
 from ..sources.tables import read_table
 from .defaults import DEFAULT_DAY
@@ -242,3 +243,18 @@ REPORT_SQL = {
 def report_sql(name: str, day: str = DEFAULT_DAY) -> str:
     """The reference SQL of report `name` for run day `day`."""
     return REPORT_SQL[name].format(**day_params(day))
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day on which users first sang and number of days later: how many of them sang then."""
+    return ops.user_retention(_plays(spark, tables_dir))
+
+
+def match_orphan_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays without a known song id, with the one catalog song that has their song name."""
+    return orphans.match_orphan_plays(_plays(spark, tables_dir), read_table(spark, tables_dir, "song_source"))
+
+
+def co_sung_song_pairs(spark: SparkSession, tables_dir: str, least_sessions: int = 3) -> DataFrame:
+    """Pairs of songs that at least `least_sessions` sessions have in common."""
+    return co_singing.co_sung_pairs(_plays(spark, tables_dir), least_sessions)

@@ -38,6 +38,9 @@ GEO_PROVINCE = "prvc_id bigint, prvc string"
 GEO_CITY = "cty_id bigint, prvc_id bigint, cty string"
 GEO_AREA = "area_id bigint, cty_id bigint, area string"
 
+# The machine tables as extracted on each of many days.
+MAC_DEVICE_DAILY, MAC_LOCATION_DAILY, MAC_ADMIN_DAILY = (f"{columns}, data_dt string" for columns in (MAC_DEVICE, MAC_LOCATION, MAC_ADMIN))
+
 RAW_TABLES = {
     "client_log": CLIENT_LOG,
     "song_plays": SONG_PLAYS,
@@ -45,6 +48,9 @@ RAW_TABLES = {
     "mac_device": MAC_DEVICE,
     "mac_location": MAC_LOCATION,
     "mac_admin": MAC_ADMIN,
+    "mac_device_daily": MAC_DEVICE_DAILY,
+    "mac_location_daily": MAC_LOCATION_DAILY,
+    "mac_admin_daily": MAC_ADMIN_DAILY,
     "mac_store": MAC_STORE,
     "mac_store_map": MAC_STORE_MAP,
     "geo_province": GEO_PROVINCE,

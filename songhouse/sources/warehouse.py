@@ -1,13 +1,10 @@
 """Warehouse storage: day-partitioned and snapshot tables, progress records and catalog entries.
 
-Tables are Parquet folders under one root. A day partition is replaced by overwriting exactly
-its own folder (`<table>/data_dt=<day>`), so a re-run of one day never touches another and an
-empty result clears the day. Each table is also registered as an external table in the session
-catalog, with its partitions added, so SQL users see what the jobs wrote.
-
-Tables fed by the client log are kept in runs instead: every run writes a folder of its own and
-then records the days it holds, and readers take each day from its newest run. So jobs may run side
-by side, and a result that is still being read stays whole when its day is written again.
+Tables are Parquet folders under one root, kept in runs: every run writes a folder of its own and then
+records what it holds, the whole table or some of its days, and readers take each from its newest run.
+So a re-run of one day never touches another, an empty result clears its day, jobs may run side by
+side, and a result that is still being read stays whole when it is written again. Each table is also
+registered as an external table in the session catalog, so SQL users see what the jobs wrote last.
 
 The root comes from the session: `songhouse.warehouse.dir` when set, else Spark's own
 `spark.sql.warehouse.dir`, both of which name shared storage on a cluster.
@@ -27,6 +24,8 @@ from pyspark.sql import functions as F
 
 WAREHOUSE_CONF = "songhouse.warehouse.dir"
 _RUNS_SCHEMA = "day string, run string, written_at bigint"
+# Stands for the day in the records of tables without days.
+WHOLE_TABLE = ""
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -34,13 +33,13 @@ def warehouse_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def _quote(name: str) -> str:
+def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
 def ddl(schema) -> str:
     """A StructType as a column list for CREATE TABLE."""
-    return ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    return ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
 
 
 class Warehouse:
@@ -68,14 +67,11 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def partition_path(self, table: str, day: str) -> str:
-        return f"{self.path(table)}/data_dt={day}"
-
     def qualified(self, table: str) -> str:
-        return f"{_quote(self.database)}.{_quote(table)}"
+        return f"{quote(self.database)}.{quote(table)}"
 
     def _ensure_table(self, table: str, schema: str, partitioned: bool) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.database)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(self.database)}")
         part = "PARTITIONED BY (data_dt)" if partitioned else ""
         cols = schema if not partitioned else schema + ", data_dt string"
         self.spark.sql(
@@ -85,58 +81,41 @@ class Warehouse:
 
     # ------------------------------------------------------------ writes
 
-    def overwrite_partition(self, df: DataFrame, table: str, day: str) -> None:
-        """Replaces day `day` of a day-partitioned table with `df` (its `data_dt` is dropped).
-
-        Only that day's folder is replaced; other days stay. The partition is then added to
-        the catalog entry of the table.
-        """
-        body = df.drop("data_dt") if "data_dt" in df.columns else df
-        body.write.mode("overwrite").parquet(self.partition_path(table, day))
-        self._ensure_table(table, ddl(body.schema), True)
-        self.spark.sql(
-            f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS PARTITION (data_dt='{day}') "
-            f"LOCATION '{self.partition_path(table, day)}'"
-        )
-
-    def overwrite_partitions(self, df: DataFrame, table: str) -> None:
-        """Replaces, in one job, every day partition for which `df` has rows (by `data_dt`).
+    def overwrite_partition(self, df: DataFrame, table: str, day: str) -> DataFrame:
+        """Replaces day `day` of a day-partitioned table with `df` and returns the stored rows."""
+        return self.write_run(df.drop("data_dt").withColumn("data_dt", F.lit(day)), table, [day])
 
-        Days absent from `df` are left alone. Used by batched backfills, where the batch's
-        days are known to be rewritten whole from the same input.
-        """
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("data_dt")
-            .parquet(self.path(table))
-        )
-        self._ensure_table(table, ddl(df.drop("data_dt").schema), True)
-        self.recover_partitions(table)
-
-    def overwrite_table(self, df: DataFrame, table: str) -> None:
-        """Replaces a whole snapshot table."""
-        df.write.mode("overwrite").parquet(self.path(table))
+    def overwrite_table(self, df: DataFrame, table: str) -> DataFrame:
+        """Replaces a whole snapshot table and returns the stored rows."""
+        run = uuid.uuid4().hex
+        place = f"{self.path(table)}/run={run}"
+        df.write.parquet(place)
+        self._record(table, run, [WHOLE_TABLE])
         self._ensure_table(table, ddl(df.schema), False)
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{place}'")
         self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
-
-    def recover_partitions(self, table: str) -> None:
-        """Adds to the catalog every partition folder written by path."""
-        self.spark.catalog.recoverPartitions(f"{self.database}.{table}")
+        return self.spark.read.schema(df.schema).parquet(place)
 
     # ------------------------------------------------------------ runs
 
-    def write_run(self, df: DataFrame, table: str, days: list[str], folders: tuple[str, ...] = ()) -> None:
-        """Replaces `days` of `table` with `df` (by `data_dt`); days without rows become empty.
+    def _record(self, table: str, run: str, days: list[str]) -> None:
+        """Makes a written run the newest of its days."""
+        held = self.spark.createDataFrame([(day, run, time.time_ns()) for day in days], _RUNS_SCHEMA)
+        held.coalesce(1).write.parquet(f"{self.root}/_runs/{table}/{run}")
+
+    def write_run(self, df: DataFrame, table: str, days: list[str], folders: tuple[str, ...] = ()) -> DataFrame:
+        """Replaces `days` of `table` with `df` (by `data_dt`) and returns the stored rows; days without
+        rows become empty.
 
         `folders` names further columns that get folders of their own below the day's.
         """
+        parts = ["data_dt", *folders]
+        columns = [c for c in df.columns if c not in parts] + parts
         if not days:
-            return
+            return df.select(*columns).limit(0)
         run = uuid.uuid4().hex
-        df.write.partitionBy("data_dt", *folders).parquet(f"{self.path(table)}/run={run}")
-        held = self.spark.createDataFrame([(day, run, time.time_ns()) for day in days], _RUNS_SCHEMA)
-        held.coalesce(1).write.parquet(f"{self.root}/_runs/{table}/{run}")
+        df.write.partitionBy(*parts).parquet(f"{self.path(table)}/run={run}")
+        self._record(table, run, days)
 
         if not folders:
             self._ensure_table(table, ddl(df.drop("data_dt").schema), True)
@@ -144,6 +123,7 @@ class Warehouse:
             places = [f"{part} LOCATION '{self.path(table)}/run={run}/data_dt={day}'" for part, day in zip(parts, days)]
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {', '.join(parts)}")
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD {' '.join(places)}")
+        return self._stored(table, ddl(df.select(*columns).schema), dict.fromkeys(days, run))
 
     def newest_runs(self, table: str) -> dict[str, str]:
         """The newest run of each day of `table`."""
@@ -158,7 +138,10 @@ class Warehouse:
 
         Days and runs are folders, so only the files of the days asked for are read.
         """
-        runs = {day: run for day, run in self.newest_runs(table).items() if days is None or day in days}
+        return self._stored(table, schema, {day: run for day, run in self.newest_runs(table).items() if days is None or day in days})
+
+    def _stored(self, table: str, schema: str, runs: dict[str, str]) -> DataFrame:
+        """The rows of each day in `runs` from the run named there."""
         if not runs:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema + ", run string").option("basePath", self.path(table))
@@ -166,27 +149,14 @@ class Warehouse:
         held = F.concat_ws("/", "run", "data_dt").isin([f"{run}/{day}" for day, run in runs.items()])
         return stored.where(held).drop("run")
 
-    # ------------------------------------------------------------ reads
-
-    def read(self, table: str, schema: str) -> DataFrame:
-        """A stored table; for day-partitioned tables `schema` must include `data_dt string`."""
-        return self.spark.read.schema(schema).parquet(self.path(table))
-
     def read_partition(self, table: str, day: str, schema: str) -> DataFrame | None:
         """One stored day with `data_dt` added, or None when the day was never written."""
-        try:
-            df = self.spark.read.schema(schema).parquet(self.partition_path(table, day))
-            df.schema  # resolves the path
-        except AnalysisException:
-            return None
-        return df.withColumn("data_dt", F.lit(day))
+        run = self.newest_runs(table).get(day)
+        return None if run is None else self._stored(table, schema + ", data_dt string", {day: run})
 
-    def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(table)).schema
-        except AnalysisException:
-            return False
-        return True
+    def read_table(self, table: str) -> DataFrame:
+        """The newest rows of a snapshot table."""
+        return self.spark.read.parquet(f"{self.path(table)}/run={self.newest_runs(table)[WHOLE_TABLE]}")
 
     # ------------------------------------------------------------ progress records
 

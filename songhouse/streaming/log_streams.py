@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions.logline import epoch_seconds, kept_events, local_day, local_time_text
+from ..functions.logline import epoch_day, epoch_seconds, kept_events, local_time_text
 from ..operators import logs
 from ..sources.tables import table_path
 from ..sources.warehouse import Warehouse
@@ -67,10 +67,10 @@ def timely_events(lines: DataFrame) -> DataFrame:
     """Kept lines whose own day (UTC+8) lies within three days before their archive day, with
     `epoch` (seconds) and `event_time` (timestamp)."""
     ev = kept_events(lines).withColumn("epoch", epoch_seconds("epoch_field"))
-    line_day = local_day(F.col("epoch"))
-    archive_day = F.try_to_date(F.col("archive_dt"), "yyyyMMdd")
-    timely = F.col("epoch").isNotNull() & F.date_diff(archive_day, line_day).between(0, MAX_LATENESS_DAYS)
-    return ev.where(timely).withColumn("event_time", F.timestamp_seconds("epoch"))
+    # Whole day numbers hold for epochs that no timestamp does; those are never timely.
+    lag = F.unix_date(F.try_to_date(F.col("archive_dt"), "yyyyMMdd")) - epoch_day(F.col("epoch"))
+    timely = F.coalesce(lag.between(0, MAX_LATENESS_DAYS), F.lit(False))
+    return ev.where(timely).withColumn("event_time", F.when(timely, F.timestamp_seconds("epoch")))
 
 
 # ------------------------------------------------------------------ ingest

@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = [
     "client_log", "song_plays", "song_source", "mac_device", "mac_location", "mac_admin", "mac_store",
-    "mac_store_map", "geo_province", "geo_city", "geo_area",
+    "mac_store_map", "mac_device_daily", "mac_location_daily", "mac_admin_daily", "geo_province", "geo_city", "geo_area",
 ]
 
 

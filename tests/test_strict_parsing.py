@@ -10,6 +10,7 @@ from songhouse.functions.catalog_rules import NO_ALBUM, album_from_json, post_ti
 from songhouse.functions.payload import with_play_fields
 from songhouse.functions.sql_functions import register_sql_functions
 from songhouse.operators import logs
+from songhouse.streaming import log_streams
 
 
 def test_payloads_must_be_one_valid_object(spark):
@@ -21,6 +22,11 @@ def test_payloads_must_be_one_valid_object(spark):
         ('{"songid":"1"}}', False, None),
         ('{"songid":"1"},{"songid":"2"}', False, None),
         ("{'songid':'1'}", False, None),
+        ('{"songid":"1","songid":"2"}', True, "2"),
+        ('{"x":"it\'s \\" \'","songid":"1"}', True, "1"),
+        ('{"x":"a",\'songid\':"1"}', False, None),
+        ('{"songid":"1"}] x', False, None),
+        ('{"songid":"1"},"y":2', False, None),
         ('[{"songid":"1"}]', False, None),
         ("7", False, None),
         (None, False, None),
@@ -37,6 +43,7 @@ def test_odd_elements_leave_other_singers_readable(spark):
         ('[{"name":"a","id":1.50},{"name":"b"},7]', ("a", "b", "1.50", None), "a"),
         ('[3,{"name":"b","id":"2"}]', (None, "b", None, "2"), None),
         ('[{"name":"a"}] junk', (None,) * 4, NO_ALBUM),
+        ('[{"name":"z","name":"a","id":"1"}]', ("a", "", "1", ""), "a"),
         ('[{"name":"a"}],[1]', (None,) * 4, NO_ALBUM),
         (' [{"name":"a","id":"1","more":{"x":[1]}}]', ("a", "", "1", ""), "a"),
     ]
@@ -48,9 +55,17 @@ def test_odd_elements_leave_other_singers_readable(spark):
 
 
 def test_epochs_of_any_size_keep_their_lag(spark):
-    lines = [("19700103", f"{e}&m&T&{{}}&1&2") for e in ("0", "57600", "1760000000000", "999999999999999999")]
+    lines = [("19700103", f"{e}&m&T&{{}}&1&2") for e in ("0", "57600", "1760000000000", "999999999999999999", "9" * 20)]
     found = logs.late_log_lines(spark.createDataFrame(lines, "archive_dt string, line string")).collect()
-    assert {r.lag_days for r in found} == {2, 1, 2 - (1760000000000 + 28800) // 86400, None}
+    assert {r.lag_days: r.lines for r in found} == {2: 1, 1: 1, 2 - (1760000000000 + 28800) // 86400: 1, None: 2}
+
+
+def test_streams_pass_over_epochs_of_any_size(spark, tmp_path):
+    epoch = 1765728000  # 2025-12-15 00:00 at UTC+8
+    lines = [("20251215", f"{e}&m&T&{{}}&1&2") for e in (str(epoch), "9" * 18, "9" * 19, "9" * 20, "x", str(epoch - 4 * 86400))]
+    spark.createDataFrame(lines, "archive_dt string, line string").coalesce(1).write.parquet(str(tmp_path / "client_log.parquet"))
+    assert [tuple(r) for r in log_streams.stream_machine_last_seen(spark, str(tmp_path)).collect()] == [("m", epoch, "1", 1)]
+    assert [tuple(r) for r in log_streams.stream_hourly_log_activity(spark, str(tmp_path)).collect()] == [("2025-12-15 00:00:00", "T", 1, 1)]
 
 
 @pytest.mark.parametrize(
