@@ -28,13 +28,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .storage import table
+from .storage import table, unused
 from .words import slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # How byte-level BPE splits a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
-KEPT_WORDS = 500_000
+# The table of encoded words takes up to about this much memory, counting so much per entry beside its letters.
+KEPT_BYTES = 100_000_000
+ENTRY_BYTES = 200
 KEPT_WORD_LENGTH = 64
 _NO_MERGE = 1 << 62
 
@@ -79,6 +81,7 @@ class Tokenizer(dict):
 
     def __init__(self, source: str):
         super().__init__()
+        self.held = 0
         spec = json.loads(source)
         vocabulary, letters = spec["model"]["vocab"], byte_letters()
         pairs = [p.split(" ") if isinstance(p, str) else p for p in spec["model"]["merges"]]
@@ -129,9 +132,11 @@ class Tokenizer(dict):
     def __missing__(self, word: str) -> bytes:
         ids = np.array(self.merge([self.of_byte[b] for b in word.encode()]), "<u4").tobytes()
         if len(word) <= KEPT_WORD_LENGTH:
-            if len(self) >= KEPT_WORDS:
+            if self.held >= KEPT_BYTES:
                 self.clear()
+                self.held = 0
             self[word] = ids
+            self.held += len(word) + len(ids) + ENTRY_BYTES
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -153,37 +158,52 @@ def tokenizer_source(path: str | None = None) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)).read_text(encoding="utf-8")
 
 
-def _with_column(df: DataFrame, read: str, name: str, kind: T.DataType, arrow: pa.DataType, function: Callable) -> DataFrame:
-    """`df` with a column `name` that `function` makes of each value of column `read`."""
-    kept = [c for c in df.columns if c != name]
+IDS, TEXT = (T.BinaryType(), pa.binary()), (T.StringType(), pa.string())
+
+
+def _with_columns(df: DataFrame, read: str, made: dict[str, tuple[T.DataType, pa.DataType]], function: Callable) -> DataFrame:
+    """`df` with the columns `made`, of which `function` returns a tuple for each value of column `read`."""
+    kept = [c for c in df.columns if c not in made]
+    value = unused("value", kept)
 
     def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, "_read"):
-                made = pa.array(map(function, batch.column("_read").to_pylist()), arrow)
-                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), made], names=[*kept, name])
+            for batch in slices(whole, value):
+                columns = zip(*map(function, batch.column(value).to_pylist()))
+                arrays = [pa.array(column, kind) for column, (_, kind) in zip(columns, made.values())]
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *arrays], names=[*kept, *made])
 
-    schema = T.StructType([*(df.schema[c] for c in kept), T.StructField(name, kind)])
-    return df.select(*kept, F.col(read).alias("_read")).mapInArrow(convert, schema)
+    schema = T.StructType([*(df.schema[c] for c in kept), *(T.StructField(name, kind) for name, (kind, _) in made.items())])
+    return df.select(*kept, F.col(read).alias(value)).mapInArrow(convert, schema)
 
 
 def encode_texts(docs: DataFrame, source: str, text_column: str = "text", ids_column: str = "ids") -> DataFrame:
     """`docs` with the encoded text in `ids_column`; `source` is the text of a tokenizer file."""
-    return _with_column(docs, text_column, ids_column, T.BinaryType(), pa.binary(), lambda text: load_tokenizer(source).encode(text or ""))
+    return _with_columns(docs, text_column, {ids_column: IDS}, lambda text: (load_tokenizer(source).encode(text or ""),))
 
 
 def decode_texts(docs: DataFrame, source: str, ids_column: str = "ids", text_column: str = "decoded") -> DataFrame:
     """`docs` with the text of `ids_column` in `text_column`."""
-    return _with_column(docs, ids_column, text_column, T.StringType(), pa.string(), lambda ids: load_tokenizer(source).decode(ids or b""))
+    return _with_columns(docs, ids_column, {text_column: TEXT}, lambda ids: (load_tokenizer(source).decode(ids or b""),))
+
+
+def recode_texts(docs: DataFrame, source: str, text_column: str = "text", ids_column: str = "ids", decoded_column: str = "decoded") -> DataFrame:
+    """`docs` with the encoded text in `ids_column`, and in `decoded_column` what those ids decode to."""
+
+    def recode(text: str | None) -> tuple[bytes, str]:
+        ids = load_tokenizer(source).encode(text or "")
+        return ids, load_tokenizer(source).decode(ids)
+
+    return _with_columns(docs, text_column, {ids_column: IDS, decoded_column: TEXT}, recode)
 
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All `documents` encoded and decoded again, as token counts and digests."""
     source = tokenizer_source()
-    encoded = encode_texts(table(spark, tables_dir, "documents").select("doc_id", "text"), source)
-    return decode_texts(encoded.drop("text"), source).select(
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return recode_texts(docs, source, decoded_column="text").select(
         "doc_id",
         F.floor(F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )

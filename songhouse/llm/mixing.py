@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .storage import stage, table, text_or_empty
+from .storage import stage, table, text_or_empty, whole_row
 from .words import WORD_PATTERN
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -116,12 +116,14 @@ def take_mix(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, most: i
 
     Rows with one id and source share their hash, so they are taken alike.
     """
-    mixed = mix_sources(docs, weights, most).where("times > 0").select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("times").alias("_times")).distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & docs["source"].eqNullSafe(F.col("_source"))
-    turn = F.explode(F.sequence(F.lit(1), F.col("_times").cast("int"))).alias("_turn")
-    return docs.join(mixed, same).select(*[docs[c] for c in docs.columns], turn).drop("_turn")
+    mixed = mix_sources(docs, weights, most).where("times > 0").select("doc_id", "source", "times").distinct()
+    rows = docs.select(whole_row(docs), F.col("doc_id").alias("id"), F.col("source").alias("own"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & F.col("own").eqNullSafe(F.col("source"))
+    turn = F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))
+    return rows.join(mixed, same).select("row", turn).select("row.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mix of all `documents`."""
-    return mix_sources(table(spark, tables_dir, "documents"))
+    columns = ["doc_id", "size", "source_size", "target", "taken", "source", "times"]
+    return mix_sources(table(spark, tables_dir, "documents")).select(*columns)

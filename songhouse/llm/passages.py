@@ -5,12 +5,13 @@ A window is `WINDOW` consecutive words. Of all places where the same window stan
 
 Equal windows hold the same anchor: the run of `ANCHOR` words with the least hash. Anchors that occur
 once cannot lie in a repeated window, so only the surroundings of recurring anchors, called pieces,
-are looked at further. Equal pieces are reduced to one with its first place. The pieces of a group
-of anchors are compiled into an Aho-Corasick automaton over words that holds every window which may
-recur, and all pieces are streamed through it, which finds each exact occurrence and the first place
-of each window. The pieces of an anchor that has too many for one automaton are cut into their windows,
-which are dealt out by their words, so that equal windows still meet. The documents are stored once in buckets by row, so that joining them with their
-anchors, and later with the places to remove, does not shuffle their texts.
+are looked at further. Pieces are known by 128-bit digests; equal ones are reduced to one with its first
+place. The recurring passages of a group of pieces are compiled into an Aho-Corasick automaton over
+words, and the pieces are streamed through it, which finds each exact occurrence and the first place of
+each window. The pieces of an anchor that has too many for one automaton are cut into their windows,
+which are dealt out by their words, so that equal windows still meet. The documents are stored once in
+buckets by row, so that joining them with their anchors, and later with the places to remove, does not
+shuffle their texts.
 
 Defined results: null texts have no words; rows without an id come after all others, and rows that
 share an id are in the order of storage; texts shorter than a window stay whole; an empty table gives
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from itertools import chain
 
 import ahocorasick
@@ -29,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .storage import stage, table
+from .storage import stage, stage_root, table
 from .words import Words, gram_hashes, mix, slices, split_words
 
 WINDOW = 20
@@ -71,60 +73,112 @@ def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in slices(whole):
             words = split_words(batch.column("text"))
-            starts, _, anchors = anchor_runs(words)
+            starts, counts, anchors = anchor_runs(words)
             rows = words.rows[starts]
-            nodes = batch.column("node").to_numpy()[rows]
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(starts - words.first[rows]), pa.array(anchors)], names=["node", "place", "anchor"])
+            columns = [batch.column("node").take(pa.array(rows)), pa.array((starts - words.first[rows])), pa.array(counts.astype(np.int32)), pa.array(anchors)]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "place", "windows", "anchor"])
+
+
+def cut_pieces(batch: pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray, list[bytes]]:
+    """The pieces that the column `asked` names by `place` and `windows`: as given there, the rows they are
+    from, and their words, joined by single spaces."""
+    words = split_words(batch.column("text"), hashed=False)
+    asked = batch.column("asked").flatten()
+    rows = np.repeat(np.arange(batch.num_rows), batch.column("asked").value_lengths().to_numpy())
+    starts = words.first[rows] + asked.field("place").to_numpy()
+    begins, ends = words.starts[starts], words.ends[starts + asked.field("windows").to_numpy() + WINDOW - 2]
+    data = words.data.tobytes()
+    return asked, rows, [b" ".join(data[a:b].split()) for a, b in zip(begins.tolist(), ends.tolist())]
 
 
-def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in slices(whole):
-            words = split_words(batch.column("text"))
-            starts, counts, anchors = anchor_runs(words)
-            rows = words.rows[starts]
-            hits = batch.column("places")
-            of = np.repeat(np.arange(batch.num_rows), hits.value_lengths().to_numpy())
-            keep = np.isin(starts, words.first[of] + hits.flatten().to_numpy())
-            starts, counts, anchors, rows = starts[keep], counts[keep], anchors[keep], rows[keep]
-            data, begin, end = words.data.tobytes(), words.starts, words.ends
-            texts = [b" ".join(data[begin[s] : end[s + c + WINDOW - 2]].split()) for s, c in zip(starts.tolist(), counts.tolist())]
-            columns = [pa.array(anchors), pa.array(texts, pa.binary()), batch.column("first_id").take(pa.array(rows)), batch.column("node").take(pa.array(rows)), pa.array(starts - words.first[rows])]
-            yield pa.RecordBatch.from_arrays(columns, names=["anchor", "piece", "first_id", "node", "place"])
+            asked, rows, pieces = cut_pieces(batch)
+            digests = pa.array([blake2b(piece, digest_size=16).hexdigest() for piece in pieces], pa.string())
+            columns = [digests, *(asked.field(name) for name in ("anchor", "windows")), *(batch.column(name).take(pa.array(rows)) for name in ("first_id", "node")), asked.field("place")]
+            yield pa.RecordBatch.from_arrays(columns, names=["digest", "anchor", "windows", "first_id", "node", "place"])
+
+
+def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for batch in slices(whole):
+            asked, _, pieces = cut_pieces(batch)
+            columns = [*(asked.field(name) for name in ("anchor", "digest")), pa.array(pieces, pa.binary()), *(asked.field(name) for name in ("first", "copies"))]
+            yield pa.RecordBatch.from_arrays(columns, names=["anchor", "digest", "piece", "first", "copies"])
+
+
+def locate(passages: list[str], texts: list[str], asked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every occurrence of the passages in the asked texts: text, offset and passage."""
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for number, passage in enumerate(passages):
+        automaton.add_word(passage, number)
+    automaton.make_automaton()
+    found = [list(automaton.iter(texts[text])) for text in asked.tolist()]
+    text = np.repeat(asked, [len(hits) for hits in found])
+    ends, passage = np.fromiter(chain.from_iterable(chain.from_iterable(found)), np.int64, 2 * len(text)).reshape(-1, 2).T
+    return text, ends - np.array([*map(len, passages)])[passage] + 1, passage
+
+
+def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... for each start, as many as its count."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
 
 
 def find_first_places(pieces: list[bytes], firsts: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every window in the distinct pieces that may recur: its piece, its offset there, its first place.
 
     `firsts` holds the first place (id, node, word) of each piece in a row, `copies` their numbers.
+
+    Neighbouring windows that occur equally often are looked up as one passage. Where a piece holds only
+    a part of a passage, its windows are looked up one by one.
     """
-    numbers: dict[bytes, int] = {}
-    texts = [tuple([numbers.setdefault(w, len(numbers)) for w in piece.split(b" ")]) for piece in pieces]
-    lengths = np.array([len(text) for text in texts], np.int64)
-    of, begins = np.repeat(np.arange(len(texts)), lengths), np.cumsum(lengths) - lengths
-    hashes = gram_hashes(mix(np.fromiter(chain.from_iterable(texts), np.uint64, len(of))), WINDOW)
+    words = [piece.split(b" ") for piece in pieces]
+    numbers = {word: number for number, word in enumerate(dict.fromkeys(chain.from_iterable(words)))}
+    lengths = np.array([*map(len, words)], np.int64)
+    of, begins = np.repeat(np.arange(len(words)), lengths), np.cumsum(lengths) - lengths
+    flat = np.fromiter(map(numbers.__getitem__, chain.from_iterable(words)), np.uint32, len(of))
+    # A letter per word: every code point but the surrogates.
+    letters = (flat + np.uint32(0x800) * (flat >= 0xD800)).astype("<u4").tobytes().decode("utf-32-le")
+    texts = [letters[a : a + n] for a, n in zip(begins.tolist(), lengths.tolist())]
+
+    hashes = gram_hashes(mix(flat.astype(np.uint64)), WINDOW)
     whole = np.flatnonzero(of[: len(hashes)] == of[WINDOW - 1 :])
-    _, one, kind = np.unique(hashes[whole], return_index=True, return_inverse=True)
+    _, one, kind, places = np.unique(hashes[whole], return_index=True, return_inverse=True, return_counts=True)
     recurs = np.bincount(kind, copies[of[whole]]) > 1
-    models = whole[one[recurs]]
-    if not len(models):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 3), np.int64)
+    # A window that stands in one piece only recurs with the whole piece.
+    alone = whole[one[recurs & (places == 1)]]
+    shared = np.sort(one[places > 1])
+    models, times = whole[shared], places[kind[shared]]
+    new = np.ones(len(models), bool)
+    new[1:] = (np.diff(models) != 1) | (of[models[1:]] != of[models[:-1]]) | (np.diff(times) != 0)
+    starts = np.flatnonzero(new)
+    runs = np.diff(np.append(starts, len(models)))
+
+    def passage(start: np.ndarray, windows: np.ndarray) -> list[str]:
+        return [letters[a : a + n + WINDOW - 1] for a, n in zip(models[start].tolist(), windows.tolist())]
+
+    found = [(of[alone], alone - begins[of[alone]], len(models) + np.arange(len(alone)))]
+    if len(models):
+        asked = np.unique(of[whole[places[kind] > 1]])
+        text, offset, number = locate(passage(starts, runs), texts, asked)
+        complete = np.bincount(number, minlength=len(starts)) == times[starts]
+        text, offset, number = (x[complete[number]] for x in (text, offset, number))
+        counts = runs[number]
+        found.append((np.repeat(text, counts), spread(offset, counts), spread(starts[number], counts)))
+        parts = spread(starts[~complete], runs[~complete])
+        if len(parts):
+            text, offset, number = locate(passage(parts, np.ones(len(parts), np.int64)), texts, asked)
+            found.append((text, offset, parts[number]))
+    piece, offsets, window = map(np.concatenate, zip(*found))
 
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-    for number, (piece, start) in enumerate(zip(of[models].tolist(), (models - begins[of[models]]).tolist())):
-        automaton.add_word(texts[piece][start : start + WINDOW], number)
-    automaton.make_automaton()
-    asked = np.unique(of[whole[recurs[kind]]])
-    found = [list(automaton.iter(texts[piece])) for piece in asked.tolist()]
-    piece = np.repeat(asked, [len(hits) for hits in found])
-    ends, window = np.fromiter(chain.from_iterable(chain.from_iterable(found)), np.int64, 2 * len(piece)).reshape(-1, 2).T
-
-    offsets = ends - WINDOW + 1
     places = firsts[piece]
     places[:, 2] += offsets
     order = np.lexsort((places[:, 2], places[:, 1], places[:, 0], window))
-    least = order[np.flatnonzero(np.diff(window[order], prepend=-1))]
-    return piece, offsets, places[least[window]]
+    least = np.zeros(len(models) + len(alone), np.int64)
+    least[window[order][::-1]] = order[::-1]
+    order = np.argsort(piece, kind="stable")
+    return piece[order], offsets[order], places[least[window[order]]]
 
 
 def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,8 +204,7 @@ def deal_pieces(distinct: DataFrame) -> DataFrame:
     common = stage(counts)
     many = common.agg(F.sum("n")).first()[0] or 0
     automata = max(1, (distinct.count() + many * (WINDOW - ANCHOR)) // PIECES_PER_AUTOMATON)
-    # At most one row per PIECES_PER_AUTOMATON pieces.
-    anchors = F.broadcast(common.select("anchor"))
+    anchors = common.select("anchor")
     columns = ["anchor", "digest", "first", "copies", "piece", "shift"]
     whole = distinct.join(anchors, "anchor", "left_anti").withColumn("shift", F.lit(0).cast("bigint")).select(*columns)
     whole = whole.withColumn("automaton", F.pmod(F.xxhash64("anchor"), F.lit(automata)))
@@ -176,7 +229,7 @@ def _first_places(rows: pa.Table) -> pa.Table:
 def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in slices(whole):
-            words = split_words(batch.column("text"))
+            words = split_words(batch.column("text"), hashed=False)
             gone = np.zeros(len(words.starts) + 1, np.int64)
             repeats = batch.column("repeats").fill_null([])
             starts = repeats.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
@@ -196,29 +249,41 @@ def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "n_removed", "kept_text"])
 
 
+def recurring_rows(anchors: DataFrame) -> DataFrame:
+    """The rows of `anchors` whose `anchor` occurs more than once."""
+    recurring = stage(anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    rows = recurring.agg(F.sum("n")).first()[0] or 0
+    # Anchors with more than a thousandth of these rows, so fewer than a thousand, are not shuffled.
+    common = F.broadcast(recurring.where(F.col("n") > rows // 1000 + 1).select("anchor"))
+    others = anchors.join(common, "anchor", "left_anti").join(recurring.select("anchor"), "anchor", "left_semi")
+    return anchors.join(common, "anchor", "left_semi").unionByName(others)
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Per row of (`doc_id`, `text`): n_words, n_removed, and `kept_text`, the words left, joined by spaces."""
     spark = docs.sparkSession
     name = f"passages_{uuid.uuid4().hex}"
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").withColumn("node", F.monotonically_increasing_id())
-    rows.write.bucketBy(BUCKETS, "node").saveAsTable(name)
+    rows.write.option("path", f"{stage_root(rows)}/{name}").bucketBy(BUCKETS, "node").saveAsTable(name)
     stored = spark.table(name)
 
-    anchors = stored.select("node", "text").mapInArrow(_anchors, "node bigint, place bigint, anchor bigint")
-    recurring = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    hits = stage(anchors.join(recurring, "anchor").groupBy("node").agg(F.collect_list("place").alias("places")))
+    anchors = stage(stored.select("node", "text").mapInArrow(_anchors, "node bigint, place bigint, windows int, anchor bigint"))
+    hits = stage(recurring_rows(anchors).groupBy("node").agg(F.collect_list(F.struct("place", "windows", "anchor")).alias("asked")))
 
     order = F.coalesce("doc_id", F.lit(_LAST)).alias("first_id")
-    asked = stored.join(hits, "node").select("node", order, "text", "places")
-    pieces = asked.mapInArrow(_pieces, "anchor bigint, piece binary, first_id bigint, node bigint, place bigint")
-    pieces = pieces.withColumn("digest", F.md5("piece"))
-    place = F.struct("first_id", "node", "place")
-    distinct = pieces.groupBy("anchor", "digest", "piece").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
+    asked = stored.join(hits, "node").select("node", order, "text", "asked")
+    pieces = stage(asked.mapInArrow(_digests, "digest string, anchor bigint, windows int, first_id bigint, node bigint, place bigint"))
+    distinct = pieces.groupBy("digest").agg(F.min(F.struct("first_id", "node", "place", "windows", "anchor")).alias("one"), F.count(F.lit(1)).alias("copies"))
+    # The text of each distinct piece is cut out once, at its first place.
+    first = F.struct("one.first_id", "one.node", "one.place").alias("first")
+    models = distinct.select("one.node", F.struct("one.place", "one.windows", "one.anchor", "digest", first, "copies").alias("model"))
+    cut = stored.join(models.groupBy("node").agg(F.collect_list("model").alias("asked")), "node").select("text", "asked")
+    distinct = cut.mapInArrow(_texts, "anchor bigint, digest string, piece binary, first struct<first_id: bigint, node: bigint, place: bigint>, copies bigint")
     dealt = deal_pieces(stage(distinct))
     window = "struct<offset: bigint, first_id: bigint, node: bigint, place: bigint>"
     firsts = stage(dealt.groupBy("automaton").applyInArrow(_first_places, f"anchor bigint, digest string, windows array<{window}>").where(F.size("windows") > 0))
 
-    own = pieces.drop("piece").join(firsts, ["anchor", "digest"])
+    own = pieces.select("digest", "first_id", "node", "place").join(firsts.select("digest", "windows"), "digest")
     later = F.filter("windows", lambda w: F.struct(w["first_id"], w["node"], w["place"]) < F.struct(F.col("first_id"), F.col("node"), F.col("place") + w["offset"]))
     starts = own.select("node", F.transform(later, lambda w: F.col("place") + w["offset"]).alias("starts")).where(F.size("starts") > 0)
     repeats = stage(starts.groupBy("node").agg(F.flatten(F.collect_list("starts")).alias("repeats")))

@@ -10,8 +10,7 @@ fitted on at most `MAX_LABELLED` labelled documents, chosen by a hash of their i
 
 Defined results: null and empty texts have all statistics 0 and get a score like any other; rows
 without a label only get a score; without labelled rows of both kinds the score is the share of
-label 1 (one half without any labels). Columns of the input named like a statistic are replaced
-while scoring and restored after.
+label 1 (one half without any labels).
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .storage import table
+from .storage import table, whole_row
 from .words import slices, split_words, text_bytes
 
 MAX_LABELLED = 20_000
@@ -240,9 +239,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED)
     return fit_rules(rows[STATISTICS].to_numpy(float), rows["quality"].to_numpy(float))
 
 
-def score_quality(docs: DataFrame, model: RuleModel) -> DataFrame:
-    """`docs` with a `score` from 0 to 1; higher means that label 1 is likelier."""
-    return with_statistics(docs).withColumn("score", model.column()).drop("statistics")
+def keep_quality(docs: DataFrame, model: RuleModel, least: float = REJECT_BELOW) -> DataFrame:
+    """The rows of `docs` that the model scores at `least` or higher."""
+    return with_statistics(docs.select(whole_row(docs), "text")).where(model.column() >= least).select("row.*")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -96,8 +96,11 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return out
 
 
-def split_words(column: pa.Array, separators: np.ndarray = _SPACE, fold: np.ndarray | None = None) -> Words:
-    """The words of every row; `separators` marks the bytes between words, `fold` maps bytes first."""
+def split_words(column: pa.Array, separators: np.ndarray = _SPACE, fold: np.ndarray | None = None, hashed: bool = True) -> Words:
+    """The words of every row; `separators` marks the bytes between words, `fold` maps bytes first.
+
+    Without `hashed` the words have no hashes, which saves about half the time.
+    """
     data, offsets = text_bytes(column)
     if fold is not None:
         data = fold[data]
@@ -112,7 +115,8 @@ def split_words(column: pa.Array, separators: np.ndarray = _SPACE, fold: np.ndar
     stops = np.zeros(len(data) + 1, bool)
     stops[1:] = inside[:-1] & (~inside[1:] | begins[1:])
     ends = np.flatnonzero(stops)
-    return Words(data, starts, ends, range_hashes(data, starts, ends), np.searchsorted(starts, offsets))
+    hashes = range_hashes(data, starts, ends) if hashed else np.zeros(0, np.uint64)
+    return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
