@@ -2,8 +2,8 @@
 
 Documents of low quality go first, then exact copies and near copies; what is left is mixed to the
 target weights of its sources, and encoded. Each stage reads what the one before it kept, as written
-to storage, and all but the last return the columns of `documents`. Columns that a stage adds for
-its own use start with an underscore or are dropped again, so other columns pass unchanged.
+to storage, and all but the last return the columns of `documents`. Other columns pass unchanged,
+whatever their names, but for `ids`, which the last stage adds.
 
 Defined results: null texts count as empty in every stage; of repeated rows one stays in the
 deduplicating stages; an empty table passes through as an empty table.
@@ -20,8 +20,7 @@ from songhouse.llm.storage import keep_rows, stage, table
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
-    model = quality.learn_quality(docs, table(spark, sf_dir, "labels"))
-    return quality.with_statistics(docs).where(model.column() >= quality.REJECT_BELOW).select(*docs.columns)
+    return quality.keep_quality(docs, quality.learn_quality(docs, table(spark, sf_dir, "labels")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +41,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with the `ids` of their texts; `text` is what the ids decode to."""
-    source = bpe.tokenizer_source()
-    return bpe.decode_texts(bpe.encode_texts(docs, source), source, text_column="text")
+    return bpe.recode_texts(docs, bpe.tokenizer_source(), decoded_column="text")
 
 
 STAGES = [
