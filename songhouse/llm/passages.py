@@ -5,7 +5,7 @@ A window is `WINDOW` consecutive words. Of all places where the same window stan
 
 Equal windows hold the same anchor: the run of `ANCHOR` words with the least hash. Anchors that occur
 once cannot lie in a repeated window, so only the surroundings of recurring anchors, called pieces,
-are looked at further. Pieces are known by 128-bit digests; equal ones are reduced to one with its first
+are looked at further. Pieces are known by 128 bits, their anchor and a digest; equal ones are reduced to one with its first
 place. The recurring passages of a group of pieces are compiled into an Aho-Corasick automaton over
 words, and the pieces are streamed through it, which finds each exact occurrence and the first place of
 each window. The pieces of an anchor that has too many for one automaton are cut into their windows,
@@ -38,6 +38,8 @@ WINDOW = 20
 ANCHOR = 5
 BUCKETS = 64
 PIECES_PER_AUTOMATON = 4000
+# Texts and pieces are stored several times over, so they are packed tighter than other steps.
+ZSTD = "zstd"
 _LAST = (1 << 63) - 1
 
 
@@ -95,7 +97,7 @@ def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in slices(whole):
             asked, rows, pieces = cut_pieces(batch)
-            digests = pa.array([blake2b(piece, digest_size=16).hexdigest() for piece in pieces], pa.string())
+            digests = pa.array(np.frombuffer(b"".join([blake2b(piece, digest_size=8).digest() for piece in pieces]), np.int64))
             columns = [digests, *(asked.field(name) for name in ("anchor", "windows")), *(batch.column(name).take(pa.array(rows)) for name in ("first_id", "node")), asked.field("place")]
             yield pa.RecordBatch.from_arrays(columns, names=["digest", "anchor", "windows", "first_id", "node", "place"])
 
@@ -211,7 +213,7 @@ def deal_pieces(distinct: DataFrame) -> DataFrame:
     if not many:
         return whole
     place = "struct<first_id: bigint, node: bigint, place: bigint>"
-    cut = distinct.join(anchors, "anchor", "left_semi").mapInArrow(_windows, f"anchor bigint, digest string, first {place}, copies bigint, piece binary, shift bigint")
+    cut = distinct.join(anchors, "anchor", "left_semi").mapInArrow(_windows, f"anchor bigint, digest {distinct.schema['digest'].dataType.simpleString()}, first {place}, copies bigint, piece binary, shift bigint")
     cut = cut.withColumn("first", F.col("first").withField("place", F.col("first.place") + F.col("shift")))
     return whole.unionByName(cut.withColumn("automaton", F.pmod(F.xxhash64("piece"), F.lit(automata))))
 
@@ -253,10 +255,12 @@ def recurring_rows(anchors: DataFrame) -> DataFrame:
     """The rows of `anchors` whose `anchor` occurs more than once."""
     recurring = stage(anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     rows = recurring.agg(F.sum("n")).first()[0] or 0
-    # Anchors with more than a thousandth of these rows, so fewer than a thousand, are not shuffled.
-    common = F.broadcast(recurring.where(F.col("n") > rows // 1000 + 1).select("anchor"))
-    others = anchors.join(common, "anchor", "left_anti").join(recurring.select("anchor"), "anchor", "left_semi")
-    return anchors.join(common, "anchor", "left_semi").unionByName(others)
+    # Anchors with more than a thousandth of these rows, so fewer than a thousand, are dealt to many tasks.
+    shared = recurring.select("anchor", F.ceil(F.col("n") / (rows // 1000 + 1)).cast("int").alias("shares"))
+    common = F.broadcast(shared.where("shares > 1"))
+    dealt = anchors.join(common, "anchor", "left").withColumn("share", F.coalesce(F.pmod(F.xxhash64("node"), F.col("shares")), F.lit(0)).cast("int"))
+    copies = shared.select("anchor", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
+    return dealt.drop("shares").join(copies, ["anchor", "share"], "left_semi").drop("share")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -264,26 +268,26 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     name = f"passages_{uuid.uuid4().hex}"
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").withColumn("node", F.monotonically_increasing_id())
-    rows.write.option("path", f"{stage_root(rows)}/{name}").bucketBy(BUCKETS, "node").saveAsTable(name)
+    rows.write.option("compression", ZSTD).option("path", f"{stage_root(rows)}/{name}").bucketBy(BUCKETS, "node").saveAsTable(name)
     stored = spark.table(name)
 
-    anchors = stage(stored.select("node", "text").mapInArrow(_anchors, "node bigint, place bigint, windows int, anchor bigint"))
-    hits = stage(recurring_rows(anchors).groupBy("node").agg(F.collect_list(F.struct("place", "windows", "anchor")).alias("asked")))
+    anchors = stored.select("node", "text").mapInArrow(_anchors, "node bigint, place bigint, windows int, anchor bigint")
+    hits = stage(recurring_rows(anchors).groupBy("node").agg(F.collect_list(F.struct("place", "windows", "anchor")).alias("asked")), ZSTD)
 
     order = F.coalesce("doc_id", F.lit(_LAST)).alias("first_id")
     asked = stored.join(hits, "node").select("node", order, "text", "asked")
-    pieces = stage(asked.mapInArrow(_digests, "digest string, anchor bigint, windows int, first_id bigint, node bigint, place bigint"))
-    distinct = pieces.groupBy("digest").agg(F.min(F.struct("first_id", "node", "place", "windows", "anchor")).alias("one"), F.count(F.lit(1)).alias("copies"))
+    pieces = stage(asked.mapInArrow(_digests, "digest bigint, anchor bigint, windows int, first_id bigint, node bigint, place bigint"), ZSTD)
+    distinct = pieces.groupBy("anchor", "digest").agg(F.min(F.struct("first_id", "node", "place", "windows")).alias("one"), F.count(F.lit(1)).alias("copies"))
     # The text of each distinct piece is cut out once, at its first place.
     first = F.struct("one.first_id", "one.node", "one.place").alias("first")
-    models = distinct.select("one.node", F.struct("one.place", "one.windows", "one.anchor", "digest", first, "copies").alias("model"))
+    models = distinct.select("one.node", F.struct("one.place", "one.windows", "anchor", "digest", first, "copies").alias("model"))
     cut = stored.join(models.groupBy("node").agg(F.collect_list("model").alias("asked")), "node").select("text", "asked")
-    distinct = cut.mapInArrow(_texts, "anchor bigint, digest string, piece binary, first struct<first_id: bigint, node: bigint, place: bigint>, copies bigint")
-    dealt = deal_pieces(stage(distinct))
+    distinct = cut.mapInArrow(_texts, "anchor bigint, digest bigint, piece binary, first struct<first_id: bigint, node: bigint, place: bigint>, copies bigint")
+    dealt = deal_pieces(stage(distinct, ZSTD))
     window = "struct<offset: bigint, first_id: bigint, node: bigint, place: bigint>"
-    firsts = stage(dealt.groupBy("automaton").applyInArrow(_first_places, f"anchor bigint, digest string, windows array<{window}>").where(F.size("windows") > 0))
+    firsts = stage(dealt.groupBy("automaton").applyInArrow(_first_places, f"anchor bigint, digest bigint, windows array<{window}>").where(F.size("windows") > 0), ZSTD)
 
-    own = pieces.select("digest", "first_id", "node", "place").join(firsts.select("digest", "windows"), "digest")
+    own = pieces.drop("windows").join(firsts, ["anchor", "digest"])
     later = F.filter("windows", lambda w: F.struct(w["first_id"], w["node"], w["place"]) < F.struct(F.col("first_id"), F.col("node"), F.col("place") + w["offset"]))
     starts = own.select("node", F.transform(later, lambda w: F.col("place") + w["offset"]).alias("starts")).where(F.size("starts") > 0)
     repeats = stage(starts.groupBy("node").agg(F.flatten(F.collect_list("starts")).alias("repeats")))

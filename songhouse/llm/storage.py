@@ -21,13 +21,13 @@ def stage_root(df: DataFrame) -> str:
     return df.sparkSession.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """`df` computed once and kept as Parquet under the session's shared checkpoint folder.
 
     Later reads do not recompute it and survive the loss of any executor.
     """
     path = f"{stage_root(df)}/stage-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
