@@ -1,7 +1,7 @@
 """Exact deduplication against an index of known texts held in minimal perfect hashes.
 
-A text is known by its SHA-256 digest. The distinct digests of a history are split by their
-leading bits into shards, and each shard becomes one row: a minimal perfect hash that maps its n
+A text is known by its SHA-256 digest. All distinct digests of a history are split by their
+leading bits into shards of bounded size, and each shard becomes one row: a minimal perfect hash that maps its n
 digests to the slots 0..n-1 without gaps, and per slot the full digest and the locator of the row
 that stays. A perfect hash gives some slot to any digest, so a lookup counts only if all 32 bytes
 in the slot equal those asked for. Rows found this way take the winner of their slot; all others
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from .storage import stage, table, text_or_empty
 from .words import mix
 
-SHARDS = 1024
+DIGESTS_PER_SHARD = 250_000
 ROWS_PER_LOOKUP = 200_000
 _ROOM = 1.5
 _LEVELS = 64
@@ -79,91 +79,97 @@ def digests_of(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     return docs.select(F.col(id_column).cast("bigint").alias("id"), F.unhex(text_digest(text_column)).alias("digest"))
 
 
-def _shard():
-    return (F.conv(F.hex(F.substring("digest", 1, 3)), 16, 10).cast("int") % SHARDS).alias("shard")
+def _shard(shards: Column) -> Column:
+    return F.pmod(F.conv(F.hex(F.substring("digest", 1, 6)), 16, 10).cast("bigint"), shards).cast("int").alias("shard")
 
 
 def index_history(history: DataFrame) -> DataFrame:
-    """One row per shard over distinct `digest`s with their `winner` and `copies`.
+    """The index of all distinct digests of `history` (`id`, `digest`), one row per shard.
 
-    Returns shard, levels (bit arrays of the perfect hash), and slots in order: digests,
-    winners, copies.
+    Returns shard, shards (their number), sizes and bits (the levels of the perfect hash), and the
+    slots in order: digests, and winners, the largest id of each.
     """
+    distinct = stage(history.groupBy("digest").agg(F.max("id").alias("winner")))
+    shards = F.lit(distinct.count() // DIGESTS_PER_SHARD + 1)
 
     def build(part: pa.Table) -> pa.Table:
         digests = _digest_array(part["digest"])
         levels, slots = build_perfect_hash(digests)
         order = np.argsort(slots)
-        winners = part["winner"].take(pa.array(order)).to_pylist()
         return pa.table(
             {
-                "shard": pa.array([part["shard"][0].as_py()], pa.int32()),
+                "shard": part["shard"][:1],
+                "shards": part["shards"][:1],
                 "sizes": pa.array([[len(x) for x in levels]], pa.list_(pa.int64())),
                 "bits": pa.array([[np.packbits(x).tobytes() for x in levels]], pa.list_(pa.binary())),
                 "digests": pa.array([digests[order].tobytes()], pa.binary()),
-                "winners": pa.array([winners], pa.list_(pa.int64())),
-                "copies": pa.array([part["copies"].take(pa.array(order)).to_pylist()], pa.list_(pa.int64())),
+                "winners": pa.array([part["winner"].take(pa.array(order)).to_pylist()], pa.list_(pa.int64())),
             }
         )
 
-    schema = "shard int, sizes array<bigint>, bits array<binary>, digests binary, winners array<bigint>, copies array<bigint>"
-    return history.select("digest", "winner", "copies", _shard()).groupBy("shard").applyInArrow(build, schema)
+    schema = "shard int, shards bigint, sizes array<bigint>, bits array<binary>, digests binary, winners array<bigint>"
+    keyed = distinct.select("digest", "winner", _shard(shards), shards.cast("bigint").alias("shards"))
+    return stage(keyed.groupBy("shard").applyInArrow(build, schema))
 
 
 def look_up(rows: DataFrame, index: DataFrame) -> DataFrame:
-    """`id`, `digest` of `rows` with `winner` and `copies` of the equal text in the index, else null.
+    """`id`, `digest` of `rows`, whether the index knows the text, and if so its `winner`.
 
     A shard asked for by many rows, as happens when one text has very many copies, is looked up
     in several tasks, each with its own copy of the shard's index row.
     """
-    keyed = rows.select("id", "digest", _shard())
-    # At most SHARDS rows of two numbers.
+    first = index.select("shards").first()
+    keyed = rows.select("id", "digest", _shard(F.lit(first.shards if first else 1)))
+    # One row of two numbers per shard, so per DIGESTS_PER_SHARD digests.
     parts = keyed.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / ROWS_PER_LOOKUP).cast("int").alias("parts"))
     spread = keyed.join(F.broadcast(parts), "shard").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
     copied = index.join(F.broadcast(parts), "shard").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
 
     def find(left: pa.Table, right: pa.Table) -> pa.Table:
-        if not left.num_rows:
-            return pa.table({"id": pa.array([], pa.int64()), "digest": pa.array([], pa.binary()), "winner": pa.array([], pa.int64()), "copies": pa.array([], pa.int64())})
         n = left.num_rows
-        winner, copies = pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())
-        if right.num_rows:
+        known, winner = np.zeros(n, bool), pa.nulls(n, pa.int64())
+        if n and right.num_rows:
             row = {name: right[name][0].as_py() for name in ("sizes", "bits", "digests")}
             levels = [np.unpackbits(np.frombuffer(b, np.uint8), count=s).astype(bool) for b, s in zip(row["bits"], row["sizes"])]
             asked, held = _digest_array(left["digest"]), np.frombuffer(row["digests"], np.uint8).reshape(-1, 32)
             slots = find_slots(levels, asked)
             known = (slots >= 0) & (held[slots] == asked).all(axis=1)
-            take = pa.array(slots, mask=~known)
-            winner, copies = right["winners"][0].values.take(take), right["copies"][0].values.take(take)
-        return pa.table({"id": left["id"], "digest": left["digest"], "winner": winner, "copies": copies})
+            winner = right["winners"][0].values.take(pa.array(slots, mask=~known))
+        return pa.table({"id": left["id"], "digest": left["digest"], "known": pa.array(known), "winner": winner})
 
     left = spread.select("shard", "part", "id", "digest").groupBy("shard", "part")
-    right = copied.select("shard", "part", "sizes", "bits", "digests", "winners", "copies").groupBy("shard", "part")
-    return left.cogroup(right).applyInArrow(find, "id bigint, digest binary, winner bigint, copies bigint")
+    right = copied.select("shard", "part", "sizes", "bits", "digests", "winners").groupBy("shard", "part")
+    return left.cogroup(right).applyInArrow(find, "id bigint, digest binary, known boolean, winner bigint")
 
 
 def resolve_copies(rows: DataFrame, index: DataFrame) -> DataFrame:
-    """For every row of `id`, `digest`: the `winner` among equal texts and their number, `copies`.
+    """For every row of `id`, `digest`: the `winner` among equal texts and the number of `copies` in `rows`.
 
-    Rows whose text is in the index take both from it. The rest are grouped by digest, and the
-    largest id wins.
+    Rows whose text is in the index take the winner from there. The rest are grouped by digest, and
+    the largest id wins.
     """
     found = stage(look_up(rows, index))
-    new = found.where(F.col("copies").isNull()).select("id", "digest")
+    members, new = found.where("known"), found.where("NOT known").drop("winner")
+    repeats = members.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    counted = members.join(repeats, "digest", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
     groups = new.groupBy("digest").agg(F.max("id").alias("winner"), F.count(F.lit(1)).alias("copies"))
-    return found.where(F.col("copies").isNotNull()).unionByName(new.join(groups, "digest"))
+    return counted.unionByName(new.join(groups, "digest")).drop("known")
 
 
-def repeated_digests(rows: DataFrame) -> DataFrame:
-    """Distinct digests that several rows share, with the largest id and the number of rows."""
-    groups = rows.groupBy("digest").agg(F.max("id").alias("winner"), F.count(F.lit(1)).alias("copies"))
-    return groups.where("copies > 1")
+def newest_half(rows: DataFrame) -> DataFrame:
+    """The rows of `id` in the upper half of the range of ids."""
+    middle = rows.agg(((F.min("id").cast("decimal(20)") + F.max("id")) / 2).alias("middle")).first().middle
+    return rows.where(F.col("id") >= F.lit(middle))
 
 
 def find_exact_copies(docs: DataFrame) -> DataFrame:
-    """Per document of (`doc_id`, `text`): the row that stays for its text, and whether it is that row."""
+    """Per document of (`doc_id`, `text`): the row that stays for its text, and whether it is that row.
+
+    The history is the newest half of the documents. Of equal texts the largest id stays, so no
+    other document can take the place of a winner in the index.
+    """
     rows = stage(digests_of(docs))
-    resolved = resolve_copies(rows, index_history(repeated_digests(rows)))
+    resolved = resolve_copies(rows, index_history(newest_half(rows)))
     return resolved.select(
         F.col("id").alias("doc_id"),
         F.col("winner").alias("keep_id"),

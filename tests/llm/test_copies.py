@@ -25,11 +25,22 @@ def test_perfect_hash_fills_every_slot_once():
 def test_texts_outside_the_history_are_grouped_among_themselves(spark):
     known = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id bigint, text string")
     new = spark.createDataFrame([(7, "a"), (8, "c"), (9, "c")], "doc_id bigint, text string")
-    history = exact_dedup.digests_of(known).selectExpr("digest", "id AS winner", "1L AS copies")
-    found = exact_dedup.resolve_copies(exact_dedup.digests_of(new), exact_dedup.index_history(history))
+    found = exact_dedup.resolve_copies(exact_dedup.digests_of(new), exact_dedup.index_history(exact_dedup.digests_of(known)))
     assert {r.id: r.winner for r in found.collect()} == {7: 1, 8: 9, 9: 9}
 
 
+def test_copies_on_both_sides_of_the_history(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "DIGESTS_PER_SHARD", 7)
+    monkeypatch.setattr(exact_dedup, "ROWS_PER_LOOKUP", 20)
+    texts = {i: "hot" if i % 3 == 0 else str(i % 70 if i % 2 else i) for i in range(-100, 200)}
+    groups = defaultdict(list)
+    for i, text in texts.items():
+        groups[text].append(i)
+    docs = spark.createDataFrame([*texts.items()], "doc_id bigint, text string")
+    found = {(r.doc_id, r.keep_id, r.group_size) for r in exact_dedup.find_exact_copies(docs).collect()}
+    assert found == {(i, max(groups[text]), len(groups[text])) for i, text in texts.items()}
+
+
 def test_exact_copies_of_odd_rows(odd_docs, no_docs):
     rows = {r.doc_id: r for r in exact_dedup.find_exact_copies(odd_docs).collect()}
     assert (rows[0].keep_id, rows[5].keep_id, rows[5].group_size, rows[None].kept) == (1, 7, 3, True)
