@@ -77,6 +77,20 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     return fields, rest[:length]
 
 
+def payload_facts(fields: dict[str, str], body: bytes) -> tuple[int, str]:
+    """Length and SHA-1 of a record's payload, taken from the body and checked against the header.
+
+    Revisit records have no body, so there the header alone tells them.
+    """
+    stated = int(fields["WARC-Payload-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    if fields["WARC-Type"] == "revisit":
+        return stated
+    found = len(body), hashlib.sha1(body).hexdigest()
+    if found != stated:
+        raise ValueError(f"the body of record {fields['WARC-Record-ID']} is damaged")
+    return found
+
+
 def build_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict:
     """A dictionary trained on evenly spread records; if they are too few to train, their plain bytes."""
     step = max(1, sum(map(len, records)) // SAMPLE_BYTES)
@@ -115,9 +129,11 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", payload.alias("payload"))
     # The longer digest groups; SHA-1 is what the archive format records.
-    group = F.when(F.octet_length("payload") >= MIN_REVISIT_BYTES, F.sha2("payload", 256))
-    rows = rows.withColumns({"digest": F.sha1("payload"), "same": group})
-    keepers = rows.where("same IS NOT NULL").groupBy("same").agg(F.max("page_id").alias("keeper"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    long = F.octet_length("payload") >= MIN_REVISIT_BYTES
+    rows = rows.withColumn("digest", F.sha1("payload"))
+    # Short payloads are in no group; a shorter key of their own spreads them over the join's tasks.
+    rows = rows.withColumn("same", F.when(long, F.sha2("payload", 256)).otherwise(F.xxhash64("page_id", "url", "digest").cast("string")))
+    keepers = rows.where(long).groupBy("same").agg(F.max("page_id").alias("keeper"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("keeper")), F.col("keeper"))
     return rows.join(keepers, "same", "left").select("page_id", "url", "payload", "digest", refers_to.alias("refers_to"))
 
@@ -157,8 +173,8 @@ def _records(batches: Iterable[pa.RecordBatch], bodies: bool) -> Iterator[pa.Rec
             rows, size = [], 0
             for record in read_archive(content):
                 head, body = parse_record(record)
-                digest = head["WARC-Payload-Digest"].removeprefix("sha1:")
-                rows.append((archive, number(head["WARC-Page-ID"]), head.get("WARC-Target-URI"), head["WARC-Type"], int(head["WARC-Payload-Length"]), digest, number(head.get("WARC-Refers-To")), body if bodies else None))
+                length, digest = payload_facts(head, body)
+                rows.append((archive, number(head["WARC-Page-ID"]), head.get("WARC-Target-URI"), head["WARC-Type"], length, digest, number(head.get("WARC-Refers-To")), body if bodies else None))
                 size += len(body)
                 if size >= BYTES_PER_ARCHIVE // 4:
                     yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows)))), RECORDS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import numpy as np
@@ -96,3 +97,10 @@ def test_archives_return_every_body(spark):
     rows = {r.page_id: r for r in warc.read_archives(warc.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string"))).collect()}
     assert (rows[1].record_type, rows[1].refers_to, rows[1].body) == ("revisit", 2, b"")
     assert {i: bytes(rows[i].body).decode() for i in (2, 3, None, 4)} == {2: body, 3: "", None: "short", 4: "\r\n\r\n"}
+
+
+def test_damaged_bodies_are_noticed():
+    record = warc.format_record(1, "u", hashlib.sha1(b"whole").hexdigest(), b"whole", None)
+    assert warc.payload_facts(*warc.parse_record(record)) == (5, hashlib.sha1(b"whole").hexdigest())
+    with pytest.raises(ValueError, match="damaged"):
+        warc.payload_facts(*warc.parse_record(record.replace(b"whole", b"whale")))
