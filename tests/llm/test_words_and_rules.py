@@ -68,7 +68,8 @@ def test_alignment_matches_tokens_of_whole_texts(spark, monkeypatch, odd_documen
 def test_blocks_keep_every_word(monkeypatch):
     monkeypatch.setattr(alignment, "BLOCK_CHARACTERS", 7)
     text = "one  two three\nfour five, six seveneightnineten x y z "
-    assert [w for words in alignment.blocks(text) for w in words] == alignment.WORD_CUT.split(text)
+    assert [w for words in alignment.blocks(text) for w in words] == alignment.cut_words(text)
+    assert alignment.cut_words(text)[1:3] == ["three", "\nfour"]
 
 
 def test_alignment_of_no_documents(no_docs):
