@@ -30,16 +30,57 @@ from .words import Words, range_hashes, slices, split_words
 # Phrases that name a licence, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Wordings of licences and of the notices that point to them, by label.
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
+    provided that the following conditions are met:
+    <<beginOptional>>1.<<endOptional>> Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer.
+    <<beginOptional>>2.<<endOptional>> Redistributions in binary form must reproduce the above copyright notice, this list of
+    conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+_BSD_NAMES = """<<beginOptional>>3.<<endOptional>> Neither the name of <<var;name="holder";words=12>> nor the names of
+    <<var;name="its";words=6>> contributors may be used to endorse or promote products derived from this software without
+    specific prior written permission."""
+_BSD_DISCLAIMER = """This software is provided by <<var;name="holders";words=12>> "as is" and any express or implied
+    warranties, including, but not limited to, the implied warranties of merchantability and fitness for a particular purpose
+    are disclaimed. In no event shall <<var;name="holders";words=12>> be liable for any direct, indirect, incidental, special,
+    exemplary, or consequential damages (including, but not limited to, procurement of substitute goods or services; loss of
+    use, data, or profits; or business interruption) however caused and on any theory of liability, whether in contract,
+    strict liability, or tort (including negligence or otherwise) arising in any way out of the use of this software, even if
+    advised of the possibility of such damage."""
+
+# Whole wordings of licences, and of the notices that point to them, by label.
 TEMPLATES = {
     "mit-text": """Permission is hereby granted, free of charge, to any person obtaining a copy of
         <<var;name="software";words=6>> and associated documentation files <<beginOptional>>(the "Software")<<endOptional>>,
-        to deal in the Software without restriction, including without limitation the rights to use, copy,
-        modify, merge, publish, distribute, sublicense, and/or sell copies of the Software""",
-    "isc-text": """Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software
-        for any purpose with or without fee is hereby granted""",
-    "bsd-text": """Redistribution and use in source and binary forms, with or without modification, are permitted
-        provided that the following conditions are met""",
+        to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge,
+        publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
+        furnished to do so, subject to the following conditions:
+        The above copyright notice and this permission notice <<beginOptional>>(including the next paragraph)<<endOptional>>
+        shall be included in all copies or substantial portions of the Software.
+        The Software is provided "as is", without warranty of any kind, express or implied, including but not limited to the
+        warranties of merchantability, fitness for a particular purpose and noninfringement. In no event shall
+        <<var;name="holders";words=12>> be liable for any claim, damages or other liability, whether in an action of contract,
+        tort or otherwise, arising from, out of or in connection with the Software or the use or other dealings in the
+        Software.""",
+    "isc-text": """Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software for any
+        purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice
+        appear in all copies.
+        The software is provided "as is" and <<var;name="author";words=12>> disclaims all warranties with regard to this
+        software including all implied warranties of merchantability and fitness. In no event shall
+        <<var;name="author";words=12>> be liable for any special, direct, indirect, or consequential damages or any damages
+        whatsoever resulting from loss of use, data or profits, whether in an action of contract, negligence or other tortious
+        action, arising out of or in connection with the use or performance of this software.""",
+    "bsd-2-text": f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}",
+    "bsd-3-text": f"{_BSD_CONDITIONS} {_BSD_NAMES} {_BSD_DISCLAIMER}",
+    "zlib-text": """This software is provided 'as-is', without any express or implied warranty. In no event will
+        <<var;name="authors";words=12>> be held liable for any damages arising from the use of this software.
+        Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter
+        it and redistribute it freely, subject to the following restrictions:
+        <<beginOptional>>1.<<endOptional>> The origin of this software must not be misrepresented; you must not claim that you
+        wrote the original software. If you use this software in a product, an acknowledgment in the product documentation
+        would be appreciated but is not required.
+        <<beginOptional>>2.<<endOptional>> Altered source versions must be plainly marked as such, and must not be
+        misrepresented as being the original software.
+        <<beginOptional>>3.<<endOptional>> This notice may not be removed or altered from any source distribution.""",
     "mit-notice": """Released under the <<beginOptional>>terms of the<<endOptional>> MIT License""",
     "apache-2.0-notice": """Licensed under the Apache License, Version 2.0""",
     "gpl-3.0-notice": """Licensed under the GNU General Public License, <<beginOptional>>either<<endOptional>> version 3""",
