@@ -7,6 +7,9 @@ laid out in order of shard and group and cut into equal ranges of bytes. That le
 to one document and cuts a group only where a border falls into it, so the quotas of the rounds can
 be wide.
 
+Documents that follow the same leader move together. A group larger than the room that a shard has
+beyond its even share is split into parts with leaders of their own.
+
 Links are given as (`node`, `leader`) rows and lead from a document to one that is followed: two
 linked documents then never swap places. Equal texts are linked to one of them, not in pairs.
 
@@ -23,7 +26,7 @@ from .storage import stage, table, text_or_empty
 
 SHARDS = 40
 ROUNDS = 3
-SLACK = 0.5
+SLACK = 1.5
 ROW_OVERHEAD = 16
 
 
@@ -37,8 +40,9 @@ def propagate_labels(nodes: DataFrame, links: DataFrame, shards: int, rounds: in
     quota = placed.agg((F.sum("size") * (1 + slack) / shards).alias("quota"))
     for turn in range(rounds):
         leaders = placed.select(F.col("node").alias("leader"), F.col("shard").alias("wish"))
-        votes = links.join(leaders, "leader").groupBy("node", "wish").agg(F.count(F.lit(1)).alias("votes"))
-        wishes = votes.groupBy("node").agg(F.max_by("wish", F.struct("votes", -F.col("wish"))).alias("wish"))
+        votes = links.join(leaders, "leader").groupBy("node", "wish").agg(F.count(F.lit(1)).alias("votes"), F.min("leader").alias("followed"))
+        best = F.max_by(F.struct("wish", "followed"), F.struct("votes", -F.col("wish")))
+        wishes = votes.groupBy("node").agg(best.alias("best")).select("node", "best.*")
         asked = placed.join(wishes, "node", "left").withColumn("wish", F.coalesce("wish", "shard"))
         flows = asked.groupBy("shard", "wish").agg(F.sum("size").alias("bytes"))
         moving = F.when(F.col("shard") != F.col("wish"), F.col("bytes")).otherwise(0)
@@ -49,7 +53,7 @@ def propagate_labels(nodes: DataFrame, links: DataFrame, shards: int, rounds: in
             .crossJoin(F.broadcast(quota))
             .select("to", F.greatest(F.lit(0.0), F.try_divide(F.col("quota") - F.coalesce("staying", F.lit(0)), F.col("entering"))).alias("share"))
         )
-        draw = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1 << 30)) / float(1 << 30)
+        draw = F.pmod(F.xxhash64("followed", F.lit(turn)), F.lit(1 << 30)) / float(1 << 30)
         admitted = (F.col("shard") != F.col("wish")) & (draw < F.coalesce("share", F.lit(0.0)))
         moved = asked.join(F.broadcast(room), F.col("wish") == F.col("to"), "left")
         placed = stage(moved.withColumn("shard", F.when(admitted, F.col("wish")).otherwise(F.col("shard"))).select(*placed.columns))
@@ -100,9 +104,16 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
             F.sha2(text, 256).alias("digest"),
         ).withColumn("node", F.monotonically_increasing_id())
     )
-    groups = rows.groupBy("digest").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    linked = rows.join(groups.drop("copies"), "digest", "left").drop("digest")
-    nodes = stage(linked.withColumn("leader", F.coalesce("leader", "node")))
+    room = (rows.agg(F.sum("size").alias("bytes")).first().bytes or 1) * SLACK / shards
+    groups = rows.groupBy("digest").agg(
+        F.min("node").alias("first"), F.count(F.lit(1)).alias("copies"), F.ceil(F.sum("size") / room).alias("parts")
+    )
+    linked = rows.join(groups.where("copies > 1").drop("copies"), "digest", "left")
+    linked = stage(linked.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts"))))
+    # Fewer than two parts per shard, since each large group fills more than its room.
+    parts = linked.where("parts > 1").groupBy("digest", "part").agg(F.min("node").alias("leader"))
+    led = linked.join(F.broadcast(parts), ["digest", "part"], "left").withColumn("leader", F.coalesce("leader", "first", "node"))
+    nodes = stage(led.drop("digest", "first", "parts", "part"))
     placed = propagate_labels(nodes, nodes.where("leader != node").select("node", "leader"), shards)
     return level_shards(placed, shards).select("doc_id", "size", "text_crc32", "shard", "slot")
 

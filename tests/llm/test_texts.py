@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,27 @@ def test_mandatory_wording_must_match(text, taken):
     assert licenses.compile_template(licenses.TEMPLATES["mit-notice"]).match(licenses.words_of(text)) == taken
 
 
+def license_text(label, holder):
+    """The template of a licence with its optional parts, and `holder` for all that may be replaced."""
+    return re.sub("<<var[^>]*>>", holder, re.sub("<<(begin|end)Optional>>", " ", licenses.TEMPLATES[label]))
+
+
+@pytest.mark.parametrize("label", [label for label in licenses.TEMPLATES if label.endswith("-text")])
+def test_one_changed_word_of_a_license_is_refused(label):
+    automaton, words = licenses.compile_template(licenses.TEMPLATES[label]), licenses.words_of(license_text(label, "ACME"))
+    assert automaton.match(words) == len(words) > 80
+    kept = [i for i, word in enumerate(words) if word != "acme" and automaton.match([*words[:i], "changed", *words[i + 1 :]])]
+    assert kept == []
+    assert automaton.match([*words[:-20], "only", "on", "tuesdays", *words[-20:]]) == 0
+
+
+def test_licenses_in_documents_are_labelled(spark):
+    text = "Copyright 2020 A. Person. " + license_text("bsd-3-text", "A. Person")
+    docs = spark.createDataFrame([(1, text), (2, text.replace("tort", "court")), (3, None)], "doc_id bigint, text string")
+    found = {r.doc_id: [(w.place, w.label) for w in r.worded] for r in licenses.scan_licenses(docs).collect()}
+    assert found == {1: [(4, "bsd-3-text")], 2: [], 3: []}
+
+
 def test_replaceable_words_are_bounded():
     automaton = licenses.compile_template('a <<var;name="x";words=2>> b')
     assert [automaton.match(t.split()) for t in ("a b", "a x b", "a x y b", "a x y z b")] == [2, 3, 4, 0]
@@ -87,6 +109,13 @@ def test_shards_are_even_and_gapless(spark, no_docs):
     assert sharding.shard_documents(no_docs).count() == 0
 
 
+def test_large_groups_stay_in_few_shards(spark):
+    rows = [(i, "copy" * 20 if i % 20 == 0 else f"{i:080}") for i in range(8000)]
+    found = sharding.shard_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), 40).toPandas()
+    assert found[found["doc_id"] % 20 == 0]["shard"].nunique() <= 4
+    assert found.groupby("shard")["size"].sum().agg(["min", "max"]).diff().iloc[1] <= 96
+
+
 def test_archives_match_sql(spark, small_dir, sql):
     assert sorted(map(tuple, warc.archived_pages(spark, small_dir).collect()), key=repr) == sql(warc.ARCHIVED_PAGES_SQL)
 
