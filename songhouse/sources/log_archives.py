@@ -1,52 +1,15 @@
-"""Reading raw client log archives as lines.
+"""Reading raw client log files as lines.
 
-A day's log arrives as a file per archive day: plain or gzip text, read by Spark's text reader
-(gzip is one task per file, as it cannot be split), or a tar archive (optionally gzip- or
-bz2-compressed) holding one or more text members. Tar archives are read with the binary file
-source and unpacked inside the tasks, one archive per task, so archives are read in parallel
-and no archive passes through the driver; each member's lines are emitted without the tar
-headers. A binary file is held whole in memory, so a single archive must stay below 2 GB.
+A day's log arrives as one or more plain or compressed text files, read by Spark's text reader. Gzip
+files cannot be split, so each takes one task; bzip2 files and plain text are split by size.
 """
 
 from __future__ import annotations
 
-import io
-import tarfile
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_TAR_SUFFIXES = (".tar", ".tar.gz", ".tgz", ".tar.bz2")
-LINES_SCHEMA = "archive_path string, line string"
-
-
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, content in zip(paths, contents):
-            out_paths, out_lines = [], []
-            with tarfile.open(fileobj=io.BytesIO(content), mode="r:*") as archive:
-                for member in archive:
-                    if not member.isfile():
-                        continue
-                    data = archive.extractfile(member).read().decode("utf-8", errors="replace")
-                    for line in data.splitlines():
-                        out_paths.append(path)
-                        out_lines.append(line)
-            yield pa.RecordBatch.from_pydict({"archive_path": out_paths, "line": out_lines})
-
-
-def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the log files under `path` (a file, folder or glob) as `archive_path, line`."""
-    if path.endswith(_TAR_SUFFIXES):
-        files = spark.read.format("binaryFile").load(path).select("path", "content")
-        return files.mapInArrow(_unpack, LINES_SCHEMA)
-    return spark.read.text(path).select(F.input_file_name().alias("archive_path"), F.col("value").alias("line"))
-
 
 def read_client_log(spark: SparkSession, path: str, archive_dt: str) -> DataFrame:
-    """One archive day's log as the `client_log` table rows (`archive_dt`, `line`)."""
-    return read_log_lines(spark, path).select(F.lit(archive_dt).alias("archive_dt"), "line")
+    """One archive day's log (a file, folder or glob) as the `client_log` table rows (`archive_dt`, `line`)."""
+    return spark.read.text(path).select(F.lit(archive_dt).alias("archive_dt"), F.col("value").alias("line"))
