@@ -4,23 +4,25 @@ Forecast. For a song and an as-of day t, the features are the plays on t, the me
 over t-6..t and over t-27..t (missing days count 0). The prediction for t+1 is
 `scale * (a * lag1 + b * mean7 + c * mean28)`; the weights are chosen on a grid, by least mean
 absolute error over the as-of days of the training range. Both simple baselines (yesterday's
-plays, the 7-day mean) are points of the grid. Features are built by spreading each daily count
-over the as-of days it affects (at most 31), so the work is linear in the daily counts.
+plays, the 7-day mean) are points of the grid. Only the days that matter are read, and
+each song's daily counts are gathered in one short array, from which all its features follow.
 
 Recommendations. Songs are ranked by training plays (ties by song id). A user's
 recommendations are the first k songs of that ranking the user has not sung; they lie within
 the top k + P ranks, P being the number of distinct songs the user sang, so each user asks for
-exactly that many ranks through an equi-join on the rank — no cap, no cross product.
+exactly that many ranks through an equi-join on the rank — no cap, no cross product. Every user
+asks for the first ranks, so a bounded number of those is broadcast; only later ranks, which few
+users ask for, are shuffled.
 """
 
 from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.days import shift_day, to_day_date
+from ..functions.days import parse_day, shift_day, to_day_date
 from .ranks import number_rows
 
 LONG_MEAN_DAYS = 28
@@ -28,29 +30,43 @@ SHORT_MEAN_DAYS = 7
 ACTIVE_DAYS = 30
 TRAIN_DAYS = 30
 WEIGHT_STEP = 0.25
+# The most popular songs up to this rank are broadcast, a few MB.
+BROADCAST_RANKS = 50_000
 SCALES = [0.5, 0.6, 0.7, 0.8, 0.9, 1.0]
 
 
-def daily_song_plays(plays: DataFrame, last_day: str) -> DataFrame:
-    """Plays per (song id, day) up to `last_day`, with the day as DATE in `d`."""
-    return (
-        plays.where((F.col("data_dt") <= last_day) & F.col("songid").isNotNull())
-        .groupBy("songid", "data_dt")
+def play_histories(plays: DataFrame, day: str, days: int) -> DataFrame:
+    """Per song id played in the `days` days ending on `day`: `past`, its plays on each, oldest first."""
+    first = shift_day(day, 1 - days)
+    place = F.date_diff(to_day_date("data_dt"), F.lit(parse_day(first)))
+    daily = (
+        plays.where(F.col("data_dt").between(first, day) & F.col("songid").isNotNull())
+        .groupBy("songid", place.alias("place"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("d", to_day_date("data_dt"))
-        .where(F.col("d").isNotNull())
+        .where(F.col("place").between(0, days - 1))
     )
-
-
-def forecast_features(daily: DataFrame) -> DataFrame:
-    """Per (song id, as-of day `t`) with a play in the 31 days ending on t: lag1, mean7, mean28."""
-    spread = daily.select(
-        "songid", "n", "d", F.explode(F.sequence(F.col("d"), F.date_add(F.col("d"), ACTIVE_DAYS))).alias("t")
-    ).withColumn("age", F.date_diff(F.col("t"), F.col("d")))
-    return spread.groupBy("songid", "t").agg(
-        F.coalesce(F.sum(F.when(F.col("age") == 0, F.col("n"))), F.lit(0)).cast("double").alias("lag1"),
-        (F.coalesce(F.sum(F.when(F.col("age") < SHORT_MEAN_DAYS, F.col("n"))), F.lit(0)) / SHORT_MEAN_DAYS).alias("mean7"),
-        (F.coalesce(F.sum(F.when(F.col("age") < LONG_MEAN_DAYS, F.col("n"))), F.lit(0)) / LONG_MEAN_DAYS).alias("mean28"),
+    # At most one entry per day.
+    counts = daily.groupBy("songid").agg(F.map_from_entries(F.collect_list(F.struct("place", "n"))).alias("counts"))
+    every = F.sequence(F.lit(0), F.lit(days - 1))
+    return counts.select("songid", F.transform(every, lambda i: F.coalesce(F.try_element_at("counts", i), F.lit(0))).alias("past"))
+
+
+def forecast_features(histories: DataFrame, first: int, last: int) -> DataFrame:
+    """lag1, mean7 and mean28 of each song as of places `first` to `last` (from 1) of its history, if
+    it was played in the 31 days ending there; `past` and the place `t` are kept."""
+
+    def plays_of(days: int) -> Column:
+        recent = F.slice("past", F.col("t") - days + 1, days)
+        return F.aggregate(recent, F.lit(0).cast("bigint"), lambda total, n: total + n)
+
+    placed = histories.select("songid", "past", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("t"))
+    return placed.where(plays_of(ACTIVE_DAYS + 1) > 0).select(
+        "songid",
+        "past",
+        "t",
+        F.element_at("past", F.col("t")).cast("double").alias("lag1"),
+        (plays_of(SHORT_MEAN_DAYS) / SHORT_MEAN_DAYS).alias("mean7"),
+        (plays_of(LONG_MEAN_DAYS) / LONG_MEAN_DAYS).alias("mean28"),
     )
 
 
@@ -69,22 +85,19 @@ def _predict(a, b, c, s):
 
 
 def fit_forecast(plays: DataFrame, day: str) -> DataFrame:
-    """One-row model trained on days up to `day`: `a, b, c, scale, train_mae, trained_dt`.
+    """One-row model trained on the 61 days up to `day`: `a, b, c, scale, train_mae, trained_dt`.
 
     Training pairs are (features as of t, plays on t+1) for t in the 30 days before `day`.
-    Every candidate's absolute errors are summed in one aggregation keyed by candidate index.
+    The mean errors of all candidates are columns of one aggregation. Without training pairs the
+    first candidate is taken.
     """
-    daily = daily_song_plays(plays, day)
-    feats = forecast_features(daily)
-    first_t, last_t = shift_day(day, -TRAIN_DAYS), shift_day(day, -1)
-    t_lo, t_hi = F.to_date(F.lit(first_t), "yyyyMMdd"), F.to_date(F.lit(last_t), "yyyyMMdd")
-    train = feats.where(F.col("t").between(t_lo, t_hi))
-    target = daily.select("songid", F.date_sub(F.col("d"), 1).alias("t"), F.col("n").cast("double").alias("y"))
-    train = train.join(target, ["songid", "t"], "left").withColumn("y", F.coalesce(F.col("y"), F.lit(0.0)))
+    before = ACTIVE_DAYS + 1
+    train = forecast_features(play_histories(plays, day, TRAIN_DAYS + before), before, before + TRAIN_DAYS - 1)
+    train = train.withColumn("y", F.element_at("past", F.col("t") + 1))
     grid = weight_grid()
-    errors = F.array(*[F.abs(F.col("y") - _predict(*g)) for g in grid])
-    per_candidate = train.select(F.posexplode(errors).alias("i", "err")).groupBy("i").agg(F.avg("err").alias("mae"))
-    best = per_candidate.agg(F.min(F.struct("mae", "i")).alias("b")).select(F.col("b.mae").alias("mae"), F.col("b.i").alias("i"))
+    errors = train.agg(*[F.avg(F.abs(F.col("y") - _predict(*g))).alias(f"e{i}") for i, g in enumerate(grid)])
+    least = F.array_min(F.array(*[F.struct(F.col(f"e{i}").alias("mae"), F.lit(i).alias("i")) for i in range(len(grid))]))
+    best = errors.select(least.alias("b")).select(F.col("b.mae").alias("mae"), F.col("b.i").alias("i"))
     table = F.array(*[F.struct(*[F.lit(x) for x in g]) for g in grid])
     chosen = best.select(F.get(table, F.col("i")).alias("w"), "mae")
     return chosen.select(
@@ -99,7 +112,7 @@ def predict_next_day(plays: DataFrame, day: str, model: DataFrame) -> DataFrame:
     The model is one row of four weights; they are read once and applied as literals.
     """
     w = model.select("a", "b", "c", "scale").first()
-    feats = forecast_features(daily_song_plays(plays, day)).where(F.col("t") == F.to_date(F.lit(day), "yyyyMMdd"))
+    feats = forecast_features(play_histories(plays, day, ACTIVE_DAYS + 1), ACTIVE_DAYS + 1, ACTIVE_DAYS + 1)
     pred = _predict(w["a"], w["b"], w["c"], w["scale"])
     return feats.select("songid", F.greatest(pred, F.lit(0.0)).alias("predicted"))
 
@@ -111,7 +124,9 @@ def song_popularity(training: DataFrame) -> DataFrame:
     return ranked.drop("all")
 
 
-def recommend_unsung(training: DataFrame, popularity: DataFrame, k: int = 10, min_plays: int = 5) -> DataFrame:
+def recommend_unsung(
+    training: DataFrame, popularity: DataFrame, k: int = 10, min_plays: int = 5, broadcast_ranks: int = BROADCAST_RANKS
+) -> DataFrame:
     """For each user with at least `min_plays` training plays: the k most popular songs the
     user has not sung, as `uid, rank, songid`."""
     sung = training.select("uid", "songid").distinct()
@@ -119,6 +134,9 @@ def recommend_unsung(training: DataFrame, popularity: DataFrame, k: int = 10, mi
         F.col("n") >= min_plays
     )
     asks = users.select("uid", F.explode(F.sequence(F.lit(1), F.col("p") + k)).alias("pop_rank"))
-    cand = asks.join(popularity.select("pop_rank", "songid"), "pop_rank", "inner").join(sung, ["uid", "songid"], "left_anti")
+    ranks, first = popularity.select("pop_rank", "songid"), F.col("pop_rank") <= broadcast_ranks
+    early = asks.where(first).join(F.broadcast(ranks.where(first)), "pop_rank")
+    late = asks.where(~first).join(ranks.where(~first), "pop_rank")
+    cand = early.unionByName(late).join(sung, ["uid", "songid"], "left_anti")
     w = Window.partitionBy("uid").orderBy("pop_rank")
     return cand.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k).select("uid", "rank", "songid")

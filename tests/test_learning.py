@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from songhouse.functions.days import shift_day
+from songhouse.operators import learning
 from songhouse.plans import learning_jobs
 
 
@@ -40,3 +41,17 @@ def test_recommendations_equal_brute_force(spark, odd_dir):
         recs = [s for s in order if s not in sung][:10]
         want += [(uid, i + 1, s) for i, s in enumerate(recs)]
     assert sorted(map(tuple, got[["uid", "rank", "songid"]].itertuples(index=False, name=None))) == sorted(want)
+
+
+def test_late_ranks_are_joined_like_early_ones(spark, odd_dir):
+    plays = spark.read.parquet(f"{odd_dir}/song_plays.parquet").where("songid IS NOT NULL AND uid IS NOT NULL AND uid != '0'")
+    popularity = learning.song_popularity(plays)
+    few, all_early = (sorted(map(tuple, learning.recommend_unsung(plays, popularity, broadcast_ranks=n).collect())) for n in (3, 10**6))
+    assert few == all_early and few
+
+
+def test_features_of_a_history_with_gaps(spark):
+    rows = [("a", "20261201")] * 7 + [("a", "20261210")] * 14 + [("b", "20261109"), (None, "20261210"), ("c", "20261211"), ("c", "2026121x")]
+    plays = spark.createDataFrame(rows, "songid string, data_dt string")
+    got = learning.forecast_features(learning.play_histories(plays, "20261210", 31), 31, 31).select("songid", "lag1", "mean7", "mean28")
+    assert list(map(tuple, got.collect())) == [("a", 14.0, 2.0, 0.75)]
