@@ -20,6 +20,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .joins import join_spread
 from .ranks import ensure_checkpoint_dir
 
 EARTH_RADIUS_KM = 6371.0
@@ -123,7 +124,12 @@ def _nearest_within(
 
 def reverse_geocode_machines(locations: DataFrame, stores: DataFrame, max_km: float = 5.0) -> DataFrame:
     """Each placed machine with the venue name, address and distance of the nearest venue
-    within `max_km`; the three are null when none is in range."""
-    pts = locations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("mid", "lat", "lon")
-    res = nearest_places(pts, stores.select("ground_nm", "addr", "lat", "lon"), max_km, "mid", ("ground_nm", "addr"))
-    return res.select("mid", "ground_nm", "addr", "distance_km")
+    within `max_km`; the three are null when none is in range.
+
+    Machines often share coordinates, such as a default position, so each spot is searched once.
+    """
+    placed = locations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    spots = placed.select("lat", "lon").distinct().withColumn("spot", F.struct("lat", "lon"))
+    found = nearest_places(spots, stores.select("ground_nm", "addr", "lat", "lon"), max_km, "spot", ("ground_nm", "addr"))
+    machines = placed.select("mid", F.struct("lat", "lon").alias("spot"))
+    return join_spread(machines, found, "spot", "left").select("mid", "ground_nm", "addr", "distance_km")

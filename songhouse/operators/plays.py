@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.days import day_text, in_trailing_days, shift_day, to_day_date
+from .joins import join_spread
 
 # Consume types of paid plays: per song and package.
 PAID_CONSUME_TYPES = ["1", "2"]
@@ -181,10 +182,13 @@ def _machine_key(machines: DataFrame) -> DataFrame:
 
 
 def province_daily_plays(plays: DataFrame, locations: DataFrame) -> DataFrame:
-    """Plays, machines and users per day and province of the playing machine's location."""
+    """Plays, machines and users per day and province of the playing machine's location.
+
+    A busy machine has many users, and plays may lack a machine; users deal such rows to several tasks.
+    """
     per_user = plays.groupBy("data_dt", "mid", "uid").agg(F.count(F.lit(1)).alias("n"))
     loc = _machine_key(locations).select(F.col("mid_text").alias("mid"), "prvc")
-    placed = per_user.join(loc, "mid", "left")
+    placed = join_spread(per_user, loc, "mid", "left", deal_by="uid")
     return placed.groupBy("data_dt", "prvc").agg(
         F.sum("n").cast("bigint").alias("plays"),
         F.count_distinct("mid").alias("machines"),
