@@ -45,10 +45,10 @@ def brute_alignment(texts):
                     left, i = left + len(a_bytes[i]), i + 1
                 else:
                     right, j = right + len(b_bytes[j]), j + 1
-            groups.append(",".join(map(str, a[start_i:i])) + ";" + ",".join(map(str, b[start_j:j])))
+            groups.append(",".join(map(str, a[start_i:i])) + "|" + ",".join(map(str, b[start_j:j])))
             pairs.append((a[i - 1], b[j - 1]))
         links.update(pairs)
-        found.append((len(a), len(b), hashlib.sha256("|".join(groups).encode()).hexdigest(), pairs))
+        found.append((len(a), len(b), hashlib.sha256(";".join(groups).encode()).hexdigest(), pairs))
     best = defaultdict(int)
     for (_, b), n in links.items():
         best[b] = max(best[b], n)
@@ -65,6 +65,16 @@ def test_alignment_matches_tokens_of_whole_texts(spark, monkeypatch, odd_documen
     assert [tuple(row[1:]) for row in rows] == brute_alignment(texts)
 
 
+def test_groups_are_parted_by_semicolons_across_blocks(monkeypatch):
+    monkeypatch.setattr(alignment, "BLOCK_CHARACTERS", 7)
+    aligner = alignment.Aligner(tokenizer_source(), alignment.piece_model())
+    first = aligner.first.encode(" the of and", add_special_tokens=False).ids
+    second = aligner.second.encode("the of and")
+    assert len(first) == len(second) == 3
+    digest = hashlib.sha256(";".join(f"{a}|{b}" for a, b in zip(first, second)).encode()).hexdigest()
+    assert aligner.rows(["the of and"])[0][:4] == (3, 3, 3, digest)
+
+
 def test_blocks_keep_every_word(monkeypatch):
     monkeypatch.setattr(alignment, "BLOCK_CHARACTERS", 7)
     text = "one  two three\nfour five, six seveneightnineten x y z "
