@@ -55,3 +55,9 @@ def test_copies_of_a_small_table_are_never_broadcast(spark):
     joined = join_spread(large, small, "k", "left")
     assert "BroadcastExchange" not in plan_text(joined)
     assert joined.where("v = k * 2").count() == 100
+
+
+def test_regions_multiply_legacy_machines_after_all_other_joins(spark, small_dir, capsys):
+    machine_jobs.build_machine_dimension_as_written(spark, small_dir).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [" in line]
+    assert ["Inner" in join for join in joins[:4]] == [False, False, False, True]
