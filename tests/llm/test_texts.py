@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 
 import numpy as np
@@ -31,6 +32,29 @@ def test_encoding_matches_the_tokenizers_library(odd_docs, odd_documents):
         assert row.decoded == (row.text or "")
 
 
+def test_short_words_are_merged_many_at_a_time(monkeypatch):
+    """Only words above the bound on length take their merges one by one."""
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE))
+    rng = random.Random(11)
+    # Made-up texts of pieces at which words are cut.
+    pieces = ["'", "'s", "'ll", "'ve", "'re", "'d", "'l", "'S", " ", "  ", "\n", "\t", "\x1c", "\x85", "\u00a0", "\u3000"]
+    pieces += ["e", "the", "ing", "\u00e9", "\u0301", "\u6f22", "\U0001f600", "7", "\u00b2", "...", "<|endoftext|>", "<|endof"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(5000)]
+    one_by_one = []
+    monkeypatch.setattr(bpe.Tokenizer, "merge", lambda self, symbols: one_by_one.append(len(symbols)) or symbols)
+    ids = bpe.Tokenizer(bpe.tokenizer_source()).encode(pa.array([None, *texts])).to_pylist()
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [[], *(found.ids for found in reference.encode_batch(texts, add_special_tokens=False))]
+    assert one_by_one == []
+
+
+def test_ids_that_cut_characters_decode_to_replacement_characters():
+    tokenizer = bpe.Tokenizer(bpe.tokenizer_source())
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE))
+    rows = [[], [int(tokenizer.of_byte[0xC3])], reference.encode("a \U0001f600").ids[:-1], [50256, 262]]
+    ids = pa.array([None, *(np.array(row, "<u4").tobytes() for row in rows)], pa.binary())
+    assert tokenizer.decode(ids).to_pylist() == ["", *(reference.decode(row, skip_special_tokens=False) for row in rows)]
+
+
 def test_license_phrases_match_sql(spark, small_dir, sql):
     found = licenses.license_report(spark, small_dir).drop("labels", "score").collect()
     assert sorted(map(tuple, found), key=repr) == sql(licenses.NAMED_LICENSES_SQL)
