Split each log line once per step in stream_hourly_log_activity

Symptom: stream_hourly_log_activity spent 1757 JVM CPU seconds and 45 GC seconds per input GB, nearly all in the stage that reads the log.
Evidence: the plan's filter on late lines repeated the pattern, the split and the date parsing of a line over a dozen times, since Spark works out a column anew wherever a condition names it.
Fix: the epoch is cut off the front of the line, the lateness test names it once, and only lines that end with & run the pattern that trims them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1590 -> 576 s, shuffle 0.34 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 104 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 9176 -> 1724 s, shuffle 1.89 -> 1.08 GB, spill 0.23 -> 0.00 GB, read 3.44 -> 3.44 GB, longest task 216 -> 22 s, peak JVM execution memory of a task 671 -> 268 MB; with hot keys, at 1 GB of input CPU 1712 -> 537 s, shuffle 0.34 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 108 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -18,9 +18,13 @@ FIELD_COUNT = 6
 
 
 def log_fields(line: Column | str = "line") -> Column:
-    """Array of the line's `&`-separated fields after dropping trailing `&` characters."""
+    """Array of the line's `&`-separated fields after dropping trailing `&` characters.
+
+    Few lines end with `&`, so only those pay for the pattern that drops them.
+    """
     c = F.col(line) if isinstance(line, str) else line
-    return F.split(F.regexp_replace(c, r"&+\z", ""), "&", -1)
+    trimmed = F.when(c.endswith("&"), F.regexp_replace(c, r"&+\z", "")).otherwise(c)
+    return F.split(trimmed, "&", -1)
 
 
 def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -59,9 +63,11 @@ def epoch_seconds(epoch_field: Column | str = "epoch_field") -> Column:
 
 
 def epoch_day(epoch: Column) -> Column:
-    """Days from 1970-01-01 to the UTC+8 day of epoch seconds of any size, as a whole number."""
-    past = F.pmod(epoch, F.lit(86400)) + F.lit(8 * 3600)
-    return F.floor((epoch - F.pmod(epoch, F.lit(86400))) / F.lit(86400).cast("decimal(5,0)")).cast("bigint") + F.floor(past / 86400)
+    """Days from 1970-01-01 to the UTC+8 day of epoch seconds of any size, as a whole number.
+
+    Decimals hold every epoch, and the six digits they keep behind the point are finer than a second's share of a day.
+    """
+    return F.floor((epoch.cast("decimal(20,0)") + F.lit(8 * 3600)) / F.lit(86400)).cast("bigint")
 
 
 def local_time_text(epoch: Column, pattern: str) -> Column:

@@ -65,12 +65,16 @@ def _run(queries) -> None:
 
 def timely_events(lines: DataFrame) -> DataFrame:
     """Kept lines whose own day (UTC+8) lies within three days before their archive day, with
-    `epoch` (seconds) and `event_time` (timestamp)."""
-    ev = kept_events(lines).withColumn("epoch", epoch_seconds("epoch_field"))
+    `epoch` (seconds) and `event_time` (timestamp).
+
+    Spark evaluates a filter's columns anew wherever the condition names them. So the epoch is cut
+    off the line's front rather than taken from the split fields, and the condition names it once.
+    """
+    ev = kept_events(lines.withColumn("epoch", epoch_seconds(F.substring_index("line", "&", 1))))
     # Whole day numbers hold for epochs that no timestamp does; those are never timely.
     lag = F.unix_date(F.try_to_date(F.col("archive_dt"), "yyyyMMdd")) - epoch_day(F.col("epoch"))
-    timely = F.coalesce(lag.between(0, MAX_LATENESS_DAYS), F.lit(False))
-    return ev.where(timely).withColumn("event_time", F.when(timely, F.timestamp_seconds("epoch")))
+    # The cast, unlike timestamp_seconds, does not fail on such epochs, whichever condition runs first.
+    return ev.where(lag.isin(*range(MAX_LATENESS_DAYS + 1))).withColumn("event_time", F.col("epoch").cast("timestamp"))
 
 
 # ------------------------------------------------------------------ ingest

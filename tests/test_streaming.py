@@ -47,6 +47,38 @@ def test_dedup_stream(spark, stream_dir, odd_dir):
     assert srt(got) == srt(want)
 
 
+def test_timely_events_split_lines_once_per_step(spark, odd_dir):
+    ev = S.timely_events(spark.read.parquet(f"{odd_dir}/client_log.parquet")).select("mid", "event_type", "event_time")
+    steps = ev._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert max(step.count("split(") for step in steps) == 1
+
+
+def test_timely_events_of_odd_lines(spark):
+    epoch = 1765728000  # 2025-12-15 00:00 at UTC+8
+    # Made-up lines, some deliberately broken.
+    cases = [
+        (f"{epoch}&m&T&{{}}&1&2", True),
+        (f"{epoch}&m&T&{{}}&1&2&&&", True),
+        (f"{epoch + 86399}&m&T&{{}}&1&2", True),
+        (f"{epoch - 3 * 86400}&m&T&{{}}&1&2", True),
+        (f"{epoch}&&&&&2", True),
+        (f"{epoch + 86400}&m&T&{{}}&1&2", False),
+        (f"{epoch - 3 * 86400 - 1}&m&T&{{}}&1&2", False),
+        (f"{epoch}&m&T&{{}}&1&&", False),
+        (f" {epoch}&m&T&{{}}&1&2", False),
+        (f"&{epoch}&T&{{}}&1&2", False),
+        (f"{epoch}", False),
+        ("&&&", False),
+        ("", False),
+        (None, False),
+    ]
+    lines = spark.createDataFrame([("20251215", line) for line, _ in cases], "archive_dt string, line string")
+    found = S.timely_events(lines).select("epoch_field", "epoch").collect()
+    assert sorted(found) == sorted((line.split("&")[0], int(line.split("&")[0])) for line, kept in cases if kept)
+    undated = spark.createDataFrame([(day, cases[0][0]) for day in ("", "x", None)], "archive_dt string, line string")
+    assert S.timely_events(undated).count() == 0
+
+
 def test_hourly_stream(spark, stream_dir, odd_dir):
     got = S.stream_hourly_log_activity(spark, stream_dir, max_files_per_trigger=1).collect()
     ev = S.timely_events(spark.read.parquet(f"{odd_dir}/client_log.parquet"))
