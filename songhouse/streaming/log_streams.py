Shuffle less for each batch of stream_song_play_counts

Symptom: stream_song_play_counts wrote 42 MB and read 61 MB of shuffle data for 0.02 GB of plays.
Evidence: every micro-batch ran its stateful step three times, merged stored counts that had only one version, and shuffled all of them again to join them with the songs that had changed.
Fix: the changed days are read from the stored rows, the songs that changed are known by the batch id of their rows, and rows that all come from one batch or snapshot are read without merging.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 653 -> 369 s, shuffle 0.54 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 171 -> 102 MB; at 6 GB of input CPU 2180 -> 647 s, shuffle 3.05 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 436 -> 235 MB; with hot keys, at 1 GB of input CPU 732 -> 297 s, shuffle 0.50 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 170 -> 102 MB.

@@ -23,7 +23,7 @@ from ..functions.logline import epoch_day, epoch_seconds, kept_events, local_tim
 from ..operators import logs
 from ..sources.tables import table_path
 from ..sources.warehouse import Warehouse
-from .upsert import read_latest, write_versions
+from .upsert import read_batch, read_latest, write_versions
 
 # Lines whose own day is at most this many days before their archive day are timely.
 MAX_LATENESS_DAYS = 3
@@ -249,13 +249,16 @@ def stream_song_play_counts(spark: SparkSession, tables_dir: str, max_files_per_
     def upsert(batch: DataFrame, batch_id: int) -> None:
         keys = ["data_dt", "songid", "uid"]
         write_versions(batch, batch_id, triples_path, keys, TRIPLES_SCHEMA, partition_by="data_dt")
-        touched = batch.select("data_dt", "songid").distinct()
-        days = [r["data_dt"] for r in batch.select("data_dt").distinct().collect()]
-        current = read_latest(batch.sparkSession, triples_path, keys, TRIPLES_SCHEMA, where=F.col("data_dt").isin(days))
+        # What changed is read back from the stored rows: each use of the batch itself runs its stateful step again.
+        changed = read_batch(batch.sparkSession, triples_path, TRIPLES_SCHEMA, batch_id)
+        days = [r["data_dt"] for r in changed.select("data_dt").distinct().collect()]
+        in_days = F.col("data_dt").isin(days)
+        current = read_latest(batch.sparkSession, triples_path, keys, TRIPLES_SCHEMA, where=in_days, with_batch=True)
         counts = (
-            current.join(touched, ["data_dt", "songid"], "left_semi")
-            .groupBy("data_dt", "songid")
-            .agg(F.sum("n").cast("bigint").alias("plays"), F.count("uid").alias("users"))
+            current.groupBy("data_dt", "songid")
+            .agg(F.sum("n").cast("bigint").alias("plays"), F.count("uid").alias("users"), F.max("batch_id").alias("batch_id"))
+            .where(F.col("batch_id") == batch_id)
+            .drop("batch_id")
         )
         write_versions(counts, batch_id, counts_path, ["data_dt", "songid"], COUNTS_SCHEMA, partition_by="data_dt")
 

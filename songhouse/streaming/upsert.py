@@ -3,7 +3,8 @@
 Each micro-batch writes its changed rows under `versions/batch_id=<n>`, replacing that folder,
 so a batch re-run after a failure rewrites the same folder and nothing is counted twice. The
 table's content is, per key, the row of the highest batch id — a map-side-combined `max_by`,
-so reading never gathers a key's versions in one place. Keys may be null; a null key is one key.
+so reading never gathers a key's versions in one place, and rows of a single batch are not
+shuffled at all. Keys may be null; a null key is one key.
 
 Every few batches the current content is written as a snapshot, `snapshots/upto=<n>`. Readers
 take the newest snapshot and only the batch folders after it (pruned on the batch id), so the
@@ -38,13 +39,22 @@ def latest_snapshot(spark: SparkSession, path: str) -> int | None:
     return row["m"] if row else None
 
 
+def read_batch(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """The rows that one micro-batch stored."""
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/versions/batch_id={batch_id}")
+
+
 def read_latest(
-    spark: SparkSession, path: str, keys: list[str], schema: str, where: Column | None = None
+    spark: SparkSession, path: str, keys: list[str], schema: str, where: Column | None = None, with_batch: bool = False
 ) -> DataFrame:
     """The current rows of the table: per key, the latest stored version.
 
     `schema` lists the stored columns (keys and values). `where`, a condition on key columns,
     restricts the read; on the partition column of a partitioned table it prunes folders.
+    `with_batch` adds `batch_id`, the batch that stored the row, or the last one its snapshot covers.
+
+    A batch holds a key once. So rows that all come from one batch or one snapshot, as those of a
+    day that arrived whole do, are current as they are and need no shuffle.
     """
     base = path.rstrip("/")
     upto = latest_snapshot(spark, base)
@@ -58,11 +68,14 @@ def read_latest(
     if where is not None:
         parts = [p.where(where) for p in parts]
     if not parts:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema + ", batch_id bigint" if with_batch else schema)
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in values]), "batch_id").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    first, last = rows.select(F.min("batch_id"), F.max("batch_id")).first()
+    if first != last:
+        latest = F.max_by(F.struct(*[F.col(c) for c in values]), "batch_id").alias("v")
+        rows = rows.groupBy(*keys).agg(latest, F.max("batch_id").alias("batch_id")).select(*keys, "v.*", "batch_id")
+    return rows.select(*keys, *values, *(["batch_id"] if with_batch else []))
 
 
 def write_versions(
@@ -74,7 +87,7 @@ def write_versions(
     compact_every: int = COMPACT_EVERY,
     partition_by: str | None = None,
 ) -> None:
-    """Stores the changed rows of one micro-batch; every `compact_every` batches (when `keys`
+    """Stores the changed rows of one micro-batch, one per key; every `compact_every` batches (when `keys`
     and `schema` are given) also writes a snapshot of the whole current content.
 
     `partition_by` names a key column to partition the stored rows by, so that reads

@@ -104,6 +104,22 @@ def test_song_count_stream(spark, stream_dir, odd_dir):
     assert srt(again) == srt(want)
 
 
+def test_song_counts_of_days_spread_over_batches(spark, scratch):
+    target = os.path.join(scratch, "late_plays")
+    batches = [
+        [("d1", "s", "u"), ("d1", "s", "u"), ("d1", "s", None), ("d1", "t", "u"), ("d1", None, "u"), ("d2", "s", "0")],
+        [("d1", "s", "u"), ("d1", "s", "v"), ("d1", "", ""), ("d3", "s", None)],
+        [("d3", None, "u")],
+        [("d2", "s", "0"), ("d1", "s", None)],
+    ]
+    for rows in batches:
+        plays = spark.createDataFrame(rows, "data_dt string, songid string, uid string")
+        plays.coalesce(1).write.mode("append").parquet(os.path.join(target, "song_plays.parquet"))
+        time.sleep(1.1)
+    got = S.stream_song_play_counts(spark, target, max_files_per_trigger=1).collect()
+    assert srt(got) == srt([("d1", "s", 6, 2), ("d1", "t", 1, 1), ("d1", "", 1, 1), ("d2", "s", 2, 1), ("d3", "s", 1, 0)])
+
+
 def test_new_warehouse_starts_streams_afresh(spark, small_dir, scratch):
     from songhouse.sources.warehouse import WAREHOUSE_CONF
 
