@@ -48,9 +48,10 @@ def test_dedup_stream(spark, stream_dir, odd_dir):
 
 
 def test_timely_events_split_lines_once_per_step(spark, odd_dir):
-    ev = S.timely_events(spark.read.parquet(f"{odd_dir}/client_log.parquet")).select("mid", "event_type", "event_time")
-    steps = ev._jdf.queryExecution().optimizedPlan().toString().splitlines()
-    assert max(step.count("split(") for step in steps) == 1
+    ev = S.timely_events(spark.read.parquet(f"{odd_dir}/client_log.parquet"))
+    for columns in (["mid", "event_type", "event_time"], ["mid", "epoch", "exec_ver"]):
+        steps = ev.select(*columns)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        assert max(step.count("split(") for step in steps) == 1
 
 
 def test_timely_events_of_odd_lines(spark):
@@ -95,6 +96,22 @@ def test_last_seen_stream(spark, stream_dir, odd_dir):
     assert srt(got) == srt(want)
 
 
+def test_last_seen_of_machines_over_batches(spark, scratch):
+    target, epoch = os.path.join(scratch, "machine_lines"), 1765728000  # 2025-12-15 00:00 at UTC+8
+    # Made-up lines: time, machine and client version.
+    batches = [
+        [(epoch + 5, "a", "1.9"), (epoch + 5, "a", "1.10"), (epoch, "a", "2.0"), (epoch, "b", "1"), (epoch, "b", "1"), (epoch, "", "")],
+        [(epoch + 4, "a", "3.0"), (epoch + 1, "b", "0"), (epoch - 4 * 86400, "b", "9"), (epoch + 86400, "c", "1")],
+    ]
+    for batch in batches:
+        lines = [("20251215", f"{at}&{mid}&T&{{}}&{version}&1") for at, mid, version in batch]
+        df = spark.createDataFrame(lines, "archive_dt string, line string")
+        df.coalesce(1).write.mode("append").parquet(os.path.join(target, "client_log.parquet"))
+        time.sleep(1.1)
+    got = S.stream_machine_last_seen(spark, target, max_files_per_trigger=1).collect()
+    assert srt(got) == srt([("a", epoch + 5, "1.9", 4), ("b", epoch + 1, "0", 3), ("", epoch, "", 1)])
+
+
 def test_song_count_stream(spark, stream_dir, odd_dir):
     got = S.stream_song_play_counts(spark, stream_dir, max_files_per_trigger=1).collect()
     want = song_daily_plays(spark.read.parquet(f"{odd_dir}/song_plays.parquet")).select(
